@@ -298,3 +298,19 @@ def object_elements(text: Column, path: str) -> Column:
         return texts.map(pick)
 
     return _elements(text)
+
+
+def _compact(text):
+    ok, value = jt.try_loads(text)
+    return jt.dumps(value) if ok else None
+
+
+@F.pandas_udf(_S)
+def _compact_json(texts: pd.Series) -> pd.Series:
+    return texts.map(_compact)
+
+
+def compact_json(text: Column) -> Column:
+    """Valid JSON text re-printed on one line (order, duplicates and numbers kept); else null."""
+    ship_package()
+    return _compact_json(text)
