@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import jsonudf
 from pageloom.functions.links import host_of, link_entries, next_link
+from pageloom.operators.pages import sized, walk_step
 from pageloom.sources.tables import distinct_calls
 
 MAX_HOPS = 100_000
@@ -39,18 +40,20 @@ def chains(spark: SparkSession, origins: DataFrame, link_calls: DataFrame,
     One row per origin and hop with ``url, status, error, next_url`` and, on the
     last row, ``ending`` ('end', 'cycle', 'http_error' or 'no_response') and, for
     a cycle, ``loop_hop``.  Chains are walked once per distinct origin URL by a
-    frontier join per hop; each hop's rows are checkpointed to cut lineage.
+    frontier join per hop; the frontier is checkpointed every few hops.
     """
     from pageloom.session import checkpoint_root
 
     checkpoint_root(spark)
-    resp = responses(link_calls).select("url", "status", "next_url").checkpoint()
+    resp = (responses(link_calls).select("url", "status", "next_url")
+            .repartition("url").checkpoint())
     frontier = (origins.select(F.col("url").alias("start_url")).distinct()
                 .select("start_url", F.lit(0).alias("hop"), F.col("start_url").alias("url"),
                         F.array(F.col("start_url")).alias("visited")))
     steps = []
-    for _ in range(max_hops):
-        step = frontier.join(resp, "url", "left")
+    live = frontier.count()
+    for hop in range(max_hops):
+        step = sized(frontier, live).join(resp, "url", "left")
         status, nxt, seen = F.col("status"), F.col("next_url"), F.col("visited")
         ending = (F.when(status.isNull(), "no_response")
                   .when(~_ok(status), "http_error")
@@ -60,15 +63,16 @@ def chains(spark: SparkSession, origins: DataFrame, link_calls: DataFrame,
             "start_url", "hop", "url", "status", "next_url", "visited",
             ending.alias("ending"),
             F.when(ending == "cycle", F.array_position(seen, nxt) - 1).cast("int")
-            .alias("loop_hop")).checkpoint()
-        steps.append(step.drop("visited"))
-        frontier = (step.filter(F.col("ending").isNull())
+            .alias("loop_hop"))
+        step, live = walk_step(step, hop, F.col("ending").isNull())
+        steps.append(step.drop("visited", "_going"))
+        if not live:
+            break
+        frontier = (step.filter("_going")
                     .select("start_url", (F.col("hop") + 1).alias("hop"),
                             F.col("next_url").alias("url"),
                             F.concat(F.col("visited"), F.array(F.col("next_url")))
                             .alias("visited")))
-        if frontier.isEmpty():
-            break
     else:
         raise RuntimeError(f"link chains longer than {max_hops} hops")
     walked = steps[0]

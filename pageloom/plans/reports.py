@@ -72,6 +72,10 @@ def parallel_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.parallel_page_fetch(_calls(spark, base_dir))
 
 
+def page_chain_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.page_chain_order(spark, _calls(spark, base_dir))
+
+
 def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.quarantine_bad_pages(_calls(spark, base_dir))
 
