@@ -174,3 +174,63 @@ def retry_success_model(calls: DataFrame, prior: float = 2.0) -> DataFrame:
                              / (F.col("n") + F.lit(prior))).alias("p_success")))
     return (feats.join(cells, keys)
             .select("call_id", F.col("p_success").cast(T.DoubleType()).alias("p_success")))
+
+
+# Reference SQL (DuckDB dialect) for the call statistics above, over the logged
+# tables registered as views under their own names.
+
+DEDUPED_CALL_LOG_SQL = """
+SELECT DISTINCT ON (call_id) * FROM report_calls
+"""
+
+CALL_RETRY_STATS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM report_calls)
+SELECT request_id,
+       count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE attempt > 1)::BIGINT AS retries,
+       count(*) FILTER (WHERE fault IS NOT NULL)::BIGINT AS faults,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+       sum(elapsed_ms)::BIGINT AS elapsed_ms,
+       floor((epoch_us(max(called_at)) - epoch_us(min(called_at))) / 1000000)::BIGINT AS span_s
+FROM c GROUP BY request_id
+"""
+
+STATUS_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM report_calls)
+SELECT CAST(timezone('UTC', called_at) AS DATE) AS day, method,
+       count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299)::BIGINT AS ok,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE status IS NULL)::BIGINT AS no_response
+FROM c GROUP BY ALL
+"""
+
+LATENCY_PERCENTILES_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) method, elapsed_ms FROM report_calls
+           WHERE status IS NOT NULL),
+r AS (SELECT method, elapsed_ms,
+             row_number() OVER (PARTITION BY method ORDER BY elapsed_ms) AS rn,
+             count(*) OVER (PARTITION BY method) AS n FROM c)
+SELECT method, max(n)::BIGINT AS calls,
+       min(elapsed_ms) FILTER (WHERE rn * 100 >= n * 50)::INTEGER AS p50,
+       min(elapsed_ms) FILTER (WHERE rn * 100 >= n * 90)::INTEGER AS p90,
+       min(elapsed_ms) FILTER (WHERE rn * 100 >= n * 99)::INTEGER AS p99,
+       max(elapsed_ms)::INTEGER AS max_ms
+FROM r GROUP BY method
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT DISTINCT ON (call_id) 'report' AS log, called_at, received_at, elapsed_ms
+           FROM report_calls),
+l AS (SELECT DISTINCT ON (call_id) 'link' AS log, called_at, received_at, elapsed_ms
+      FROM link_calls),
+u AS (SELECT log, CAST(timezone('UTC', called_at) AS DATE) AS day,
+             epoch_us(received_at) - epoch_us(called_at) - elapsed_ms::BIGINT * 1000 AS d
+      FROM (SELECT * FROM r UNION ALL SELECT * FROM l))
+SELECT log, day, count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE d > 3600000000)::BIGINT AS late,
+       floor(max(d) / 1000000)::BIGINT AS max_delay_s
+FROM u GROUP BY ALL
+"""

@@ -157,3 +157,34 @@ def link_host_stats(link_calls: DataFrame) -> DataFrame:
                  F.sum(F.when(s >= 400, 1).otherwise(0)).cast("bigint").alias("errors"),
                  F.sum(F.when(_ok(s), 1).otherwise(0)).cast("bigint").alias("pages"),
                  F.avg("elapsed_ms").alias("mean_elapsed_ms")))
+
+
+# Reference SQL (DuckDB dialect) over the logged tables registered as views.
+
+LINK_HOST_STATS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM link_calls)
+SELECT lower(regexp_extract(url, '://([^/]*)', 1)) AS host,
+       count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE fault = 'connection_reset')::BIGINT AS resets,
+       count(*) FILTER (WHERE status >= 400)::BIGINT AS errors,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299)::BIGINT AS pages,
+       avg(elapsed_ms)::DOUBLE AS mean_elapsed_ms
+FROM c GROUP BY 1
+"""
+
+LINK_HEADER_PARSE_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, url, link FROM link_calls
+           WHERE link IS NOT NULL),
+e AS (SELECT call_id, url, unnest(regexp_extract_all(link, '<[^>]*>[^<]*')) AS entry FROM c),
+p AS (SELECT call_id, url, regexp_extract(entry, '^<([^>]*)>', 1) AS target,
+             regexp_extract(regexp_replace(entry, '^<[^>]*>', ''),
+                            '(?i)(?:^|;)\s*rel\s*=\s*("[^"]*"|[^;,]*)', 1) AS raw
+      FROM e),
+w AS (SELECT call_id,
+             CASE WHEN starts_with(target, '/')
+                  THEN regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1) || target
+                  ELSE target END AS target,
+             unnest(string_split_regex(lower(trim(replace(raw, '"', ''))), '\s+')) AS rel
+      FROM p)
+SELECT DISTINCT call_id, rel, target FROM w WHERE rel <> ''
+"""

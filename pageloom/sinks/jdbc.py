@@ -92,3 +92,30 @@ def publish_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str,
     finally:
         conn.close()
     return plan
+
+
+# Reference SQL (DuckDB dialect) for the index plan over the specs and existing indexes.
+
+INDEX_PLAN_SQL = """
+WITH s AS (SELECT spec_id, lower(trim(table_name)) AS t, lower(trim(index_name)) AS i,
+                  lower(trim(if_exists)) AS ie,
+                  len(columns) = 0
+                  OR len(list_filter(columns, lambda c: c IS NULL OR trim(c) = '')) > 0
+                  OR len(list_distinct(list_transform(columns, lambda c: lower(trim(c)))))
+                     <> len(columns) AS invalid,
+                  array_to_string(list_transform(columns, lambda c: trim(c)), ',') AS columns_text
+           FROM index_specs),
+d AS (SELECT DISTINCT lower(trim(table_name)) AS t, lower(trim(index_name)) AS i
+      FROM db_indexes),
+p AS (SELECT s.*, d.t IS NOT NULL AS in_db,
+             row_number() OVER (PARTITION BY s.t, s.i, s.invalid ORDER BY spec_id) = 1
+             AS first_valid
+      FROM s LEFT JOIN d ON s.t = d.t AND s.i = d.i)
+SELECT spec_id,
+       CASE WHEN invalid THEN 'invalid'
+            WHEN (in_db OR NOT first_valid) AND ie = 'skip' THEN 'skip'
+            WHEN in_db OR NOT first_valid THEN 'error'
+            ELSE 'create' END AS action,
+       columns_text
+FROM p
+"""
