@@ -48,13 +48,31 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan over all cores when its input has fewer splits than the cluster has slots.
+
+    A log landed as a few large files (or one row group) would otherwise be
+    parsed by a handful of tasks.  Large inputs already have many splits and
+    are left as they are, so no shuffle is added at scale.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one logged table from ``<base_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_spread(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """``read_table`` spread over the cluster's slots when the input has few splits."""
+    return spread(read_table(spark, base_dir, name), spark)
+
+
 def read_report_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "report_calls")
+    return read_spread(spark, base_dir, "report_calls")
 
 
 def read_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +80,7 @@ def read_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_link_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "link_calls")
+    return read_spread(spark, base_dir, "link_calls")
 
 
 def read_link_origins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,6 +111,6 @@ def dedupe_call_log(spark: SparkSession, base_dir: str, out_path: str | None = N
     from pageloom.session import run_folder
 
     target = out_path or run_folder(spark, "call_log")
-    distinct_calls(read_report_calls(spark, base_dir)).write.mode("overwrite").parquet(target)
+    distinct_calls(read_table(spark, base_dir, "report_calls")).write.mode("overwrite").parquet(target)
     return spark.read.schema(REPORT_CALLS_SCHEMA).parquet(target)
 
