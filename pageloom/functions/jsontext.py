@@ -12,6 +12,8 @@ joining and aggregation around them stays in Spark.
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
 
 
 class Number(str):
@@ -193,3 +195,72 @@ def array_widths(value) -> list[tuple[str, int]]:
             found.append((prefix[:-1], len(node)))
             stack.extend((node[i], prefix + str(i) + "_") for i in range(len(node)))
     return found
+
+
+_WS = re.compile(r"[ \t\n\r]*")
+_SCAN = json.JSONDecoder().scan_once
+
+
+def _skip(text: str, idx: int) -> int:
+    return _WS.match(text, idx).end()
+
+
+def member_spans(text: str, key: str):
+    """Exact source texts of the elements of the array at top-level member ``key``.
+
+    Validates the whole text with Python's C scanner while recording where each
+    element of the wanted array starts and ends, so elements come back exactly as
+    written, without re-printing.  Returns ``(ok, spans)``: ``ok`` is False when
+    the text is not a valid JSON object; ``spans`` is None when the member is
+    missing or not an array (a repeated key: the last one counts).
+    """
+    try:
+        idx = _skip(text, 0)
+        if text[idx:idx + 1] != "{":
+            return False, None
+        idx = _skip(text, idx + 1)
+        spans = None
+        if text[idx:idx + 1] == "}":
+            idx += 1
+        else:
+            while True:
+                if text[idx:idx + 1] != '"':
+                    return False, None
+                name, idx = scanstring(text, idx + 1)
+                idx = _skip(text, idx)
+                if text[idx:idx + 1] != ":":
+                    return False, None
+                idx = _skip(text, idx + 1)
+                if name == key and text[idx:idx + 1] == "[":
+                    found = []
+                    idx = _skip(text, idx + 1)
+                    if text[idx:idx + 1] == "]":
+                        idx += 1
+                    else:
+                        while True:
+                            _, end = _SCAN(text, idx)
+                            found.append(text[idx:end])
+                            idx = _skip(text, end)
+                            sep = text[idx:idx + 1]
+                            idx = _skip(text, idx + 1)
+                            if sep == "]":
+                                break
+                            if sep != ",":
+                                return False, None
+                    spans = found
+                else:
+                    _, idx = _SCAN(text, idx)
+                    if name == key:
+                        spans = None
+                idx = _skip(text, idx)
+                sep = text[idx:idx + 1]
+                idx += 1
+                if sep == "}":
+                    break
+                if sep != ",":
+                    return False, None
+                idx = _skip(text, idx)
+        idx = _skip(text, idx)
+        return idx == len(text), spans
+    except (StopIteration, ValueError, RecursionError):
+        return False, None

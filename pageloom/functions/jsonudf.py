@@ -65,13 +65,10 @@ WIDTH_TYPE = T.ArrayType(T.StructType([
 
 
 def _transactions(body):
-    ok, value = jt.try_loads(body)
-    if not ok or not isinstance(value, jt.Members):
-        return None
-    found = jt.member(value, "transactions")
-    if found is None or not isinstance(found[0], list) or isinstance(found[0], jt.Members):
+    if body is None:
         return None
-    return [jt.dumps(item) for item in found[0]]
+    ok, spans = jt.member_spans(body, "transactions")
+    return spans if ok else None
 
 
 @F.pandas_udf(TEXTS_TYPE)
@@ -80,7 +77,7 @@ def _page_transactions(bodies: pd.Series) -> pd.Series:
 
 
 def page_transactions(body: Column) -> Column:
-    """Elements of a page body's ``transactions`` array as JSON texts; null when absent."""
+    """Elements of a page body's ``transactions`` array, exactly as written; null when absent."""
     ship_package()
     return _page_transactions(body)
 
