@@ -264,3 +264,122 @@ def member_spans(text: str, key: str):
         return idx == len(text), spans
     except (StopIteration, ValueError, RecursionError):
         return False, None
+
+
+def _members_at(text: str, idx: int):
+    """Members of the object starting at ``idx``: (key, start, end, value) with source spans.
+
+    Raises ``ValueError`` on malformed input; returns the index after the object
+    as the generator's return value.
+    """
+    idx = _skip(text, idx + 1)
+    if text[idx:idx + 1] == "}":
+        return idx + 1
+    while True:
+        if text[idx:idx + 1] != '"':
+            raise ValueError("expected a key")
+        name, idx = scanstring(text, idx + 1)
+        idx = _skip(text, idx)
+        if text[idx:idx + 1] != ":":
+            raise ValueError("expected ':'")
+        start = _skip(text, idx + 1)
+        try:
+            value, end = _SCAN(text, start)
+        except StopIteration as exc:
+            raise ValueError("bad value") from exc
+        yield name, start, end, value
+        idx = _skip(text, end)
+        sep = text[idx:idx + 1]
+        if sep == "}":
+            return idx + 1
+        if sep != ",":
+            raise ValueError("expected ',' or '}'")
+        idx = _skip(text, idx + 1)
+
+
+def _kind_of_plain(value) -> str:
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "null"
+
+
+def _text_of(text: str, start: int, end: int, value, kind: str):
+    if kind == "string":
+        return value
+    if kind == "null":
+        return None
+    return text[start:end]
+
+
+def _walk_object(text: str, idx: int, wanted: dict, prefix: tuple, out: dict) -> int:
+    """Record values at wanted paths below the object at ``idx``; return its end."""
+    members = _members_at(text, idx)
+    while True:
+        try:
+            name, start, end, value = next(members)
+        except StopIteration as stop:
+            return stop.value
+        path = prefix + (name,)
+        kind = _kind_of_plain(value)
+        if path in wanted:
+            out[path] = (_text_of(text, start, end, value, kind), kind)
+        if path in wanted["__prefixes__"]:
+            # A later member with the same key replaces everything found below it.
+            for p in list(out):
+                if p[:len(path)] == path and len(p) > len(path):
+                    del out[p]
+            if kind == "object":
+                _walk_object(text, start, wanted, path, out)
+
+
+def pick_paths(text, paths: tuple[tuple[str, ...], ...]):
+    """Values at key paths of a JSON object: ``(ok, {path: (text, kind)})``.
+
+    Text is the source text (strings decoded, numbers exactly as written,
+    containers as written); a repeated key resolves to its last occurrence.
+    ``ok`` is False when the text is not a valid JSON object.
+    """
+    if text is None:
+        return False, {}
+    wanted = {p: True for p in paths}
+    wanted["__prefixes__"] = {p[:i] for p in paths for i in range(1, len(p))}
+    out: dict = {}
+    try:
+        idx = _skip(text, 0)
+        if text[idx:idx + 1] != "{":
+            return False, {}
+        end = _walk_object(text, idx, wanted, (), out)
+        return _skip(text, end) == len(text), out
+    except (ValueError, RecursionError):
+        return False, {}
+
+
+def top_members(text):
+    """All top-level members as {key: (text, kind)}, or None when not a JSON object."""
+    if text is None:
+        return None
+    out = {}
+    try:
+        idx = _skip(text, 0)
+        if text[idx:idx + 1] != "{":
+            return None
+        members = _members_at(text, idx)
+        while True:
+            try:
+                name, start, end, value = next(members)
+            except StopIteration as stop:
+                end_all = stop.value
+                break
+            kind = _kind_of_plain(value)
+            out[name] = (_text_of(text, start, end, value, kind), kind)
+        return out if _skip(text, end_all) == len(text) else None
+    except (ValueError, RecursionError):
+        return None

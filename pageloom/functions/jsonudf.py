@@ -198,18 +198,11 @@ def is_json(text: Column) -> Column:
 
 def _fields_function(paths: tuple[tuple[str, ...], ...]):
     def extract(text):
-        ok, value = jt.try_loads(text)
+        ok, found = jt.pick_paths(text, paths)
         row = {}
         for i, path in enumerate(paths):
-            found = jt.get_path(value, path) if ok else None
-            if found is None:
-                row[f"t{i}"], row[f"k{i}"] = None, None
-            else:
-                node = found[0]
-                kind = jt.kind_of(node)
-                row[f"k{i}"] = kind
-                row[f"t{i}"] = (jt.dumps(node) if kind in ("object", "array")
-                                else jt.scalar_text(node))
+            hit = found.get(path) if ok else None
+            row[f"t{i}"], row[f"k{i}"] = hit if hit is not None else (None, None)
         return row
     return extract
 
@@ -219,8 +212,8 @@ def json_fields(text: Column, **paths: str) -> Column:
 
     ``json_fields(col, id="id", customer_id="customer.id")`` returns a struct with
     ``id``/``id_kind`` and ``customer_id``/``customer_id_kind`` string fields: the
-    scalar text (strings unquoted, numbers as written) or the compact JSON text of
-    a container, and its kind (object, array, string, number, boolean, null).
+    scalar text (strings unquoted, numbers as written) or the source text of a
+    container, and its kind (object, array, string, number, boolean, null).
     Missing paths give nulls.  A repeated key resolves to its last occurrence.
     """
     ship_package()
@@ -247,15 +240,10 @@ ELEMENT_TYPE = T.ArrayType(T.StructType([T.StructField("pos", T.IntegerType()),
 
 
 def _members(text):
-    ok, value = jt.try_loads(text)
-    if not ok or not isinstance(value, jt.Members):
+    found = jt.top_members(text)
+    if found is None:
         return None
-    out = {}
-    for key, node in value:
-        kind = jt.kind_of(node)
-        out[key] = {"text": jt.dumps(node) if kind in ("object", "array") else jt.scalar_text(node),
-                    "kind": kind}
-    return out
+    return {k: {"text": t, "kind": kind} for k, (t, kind) in found.items()}
 
 
 @F.pandas_udf(MEMBER_TYPE)
