@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import jsonudf
 from pageloom.functions.links import host_of, link_entries, next_link
-from pageloom.operators.pages import sized, walk_step
 from pageloom.sources.tables import distinct_calls
 
-MAX_HOPS = 100_000
-
-
 def responses(link_calls: DataFrame) -> DataFrame:
     """The response for each URL: its first answered call by called_at, then call_id.
 
@@ -33,56 +29,40 @@ def _ok(status) -> F.Column:
     return status.between(200, 299)
 
 
-def chains(spark: SparkSession, origins: DataFrame, link_calls: DataFrame,
-           max_hops: int = MAX_HOPS) -> DataFrame:
+def chains(spark: SparkSession, origins: DataFrame, link_calls: DataFrame) -> DataFrame:
     """Follow every origin's ``rel=next`` chain through the recorded responses.
 
     One row per origin and hop with ``url, status, error, next_url`` and, on the
     last row, ``ending`` ('end', 'cycle', 'http_error' or 'no_response') and, for
-    a cycle, ``loop_hop``.  Chains are walked once per distinct origin URL by a
-    frontier join per hop; the frontier is checkpointed every few hops.
+    a cycle, ``loop_hop``.  Only 2xx pages lead on.  Chains are walked once per
+    distinct origin URL by pointer doubling, so rounds grow with the logarithm of
+    the longest chain, not with its length.
     """
-    from pageloom.session import checkpoint_root
-
-    checkpoint_root(spark)
-    resp = (responses(link_calls).select("url", "status", "next_url")
-            .repartition("url").checkpoint())
-    frontier = (origins.select(F.col("url").alias("start_url")).distinct()
-                .select("start_url", F.lit(0).alias("hop"), F.col("start_url").alias("url"),
-                        F.array(F.col("start_url")).alias("visited")))
-    steps = []
-    live = frontier.count()
-    for hop in range(max_hops):
-        step = sized(frontier, live).join(resp, "url", "left")
-        status, nxt, seen = F.col("status"), F.col("next_url"), F.col("visited")
-        ending = (F.when(status.isNull(), "no_response")
-                  .when(~_ok(status), "http_error")
-                  .when(nxt.isNull(), "end")
-                  .when(F.array_contains(seen, nxt), "cycle"))
-        step = step.select(
-            "start_url", "hop", "url", "status", "next_url", "visited",
-            ending.alias("ending"),
-            F.when(ending == "cycle", F.array_position(seen, nxt) - 1).cast("int")
-            .alias("loop_hop"))
-        step, live = walk_step(step, hop, F.col("ending").isNull())
-        steps.append(step.drop("visited", "_going"))
-        if not live:
-            break
-        frontier = (step.filter("_going")
-                    .select("start_url", (F.col("hop") + 1).alias("hop"),
-                            F.col("next_url").alias("url"),
-                            F.concat(F.col("visited"), F.array(F.col("next_url")))
-                            .alias("visited")))
-    else:
-        raise RuntimeError(f"link chains longer than {max_hops} hops")
-    walked = steps[0]
-    for step in steps[1:]:
-        walked = walked.unionByName(step)
-    error = (F.when(F.col("status").isNull(), "no_response")
-             .when(~_ok(F.col("status")), F.concat(F.lit("http_"), F.col("status").cast("string"))))
-    return (origins.select("origin_id", F.col("url").alias("start_url"))
-            .join(walked, "start_url")
-            .select("origin_id", F.col("hop").cast("int").alias("hop"), "url", "status",
+    from pageloom.operators.chains import walk_chains
+
+    resp = responses(link_calls).select("url", "status", "next_url").persist()
+    succ = resp.select("url", F.when(_ok(F.col("status")), F.col("next_url")).alias("next_url"))
+    starts = origins.select(F.col("url").alias("start")).distinct()
+    walked = walk_chains(spark, starts, succ).join(resp, "url", "left")
+    last = walked.groupBy("start").agg(F.max("pos").alias("last_pos"))
+    positions = walked.select("start", F.col("url").alias("next_url"),
+                              F.col("pos").alias("loop_hop"))
+    status, nxt = F.col("status"), F.col("next_url")
+    is_last = F.col("pos") == F.col("last_pos")
+    ending = (F.when(~is_last, F.lit(None).cast("string"))
+              .when(status.isNull(), "no_response")
+              .when(~_ok(status), "http_error")
+              .when(nxt.isNull(), "end")
+              .otherwise("cycle"))
+    error = (F.when(status.isNull(), "no_response")
+             .when(~_ok(status), F.concat(F.lit("http_"), status.cast("string"))))
+    chain = (walked.join(last, "start")
+             .join(positions, ["start", "next_url"], "left")
+             .select("start", "pos", "url", "status", "next_url", ending.alias("ending"),
+                     F.when(ending == "cycle", F.col("loop_hop")).cast("int").alias("loop_hop")))
+    return (origins.select("origin_id", F.col("url").alias("start"))
+            .join(chain, "start")
+            .select("origin_id", F.col("pos").cast("int").alias("hop"), "url", "status",
                     error.alias("error"), "next_url", "ending", "loop_hop"))
 
 

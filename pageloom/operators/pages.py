@@ -357,47 +357,18 @@ def quarantine_bad_pages(calls: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def cut_lineage(df: DataFrame, hop: int, every: int = 8) -> DataFrame:
-    """Materialise one hop of an iterative walk; checkpoint every few hops.
-
-    Reliable checkpoints go to the session's checkpoint folder, so a lost
-    executor never forces a replay of all earlier hops; in between, the hop is
-    cached so the next one reads it instead of recomputing.
-    """
-    if hop % every == every - 1:
-        return df.checkpoint()
-    return df.persist()
-
-
-# Frontiers up to this many chains are broadcast to the lookup table's partitions.
-BROADCAST_FRONTIER_ROWS = 200_000
-
-
-def walk_step(step: DataFrame, hop: int, going) -> tuple[DataFrame, int]:
-    """Materialise a hop with a single job; return it and how many chains continue."""
-    step = cut_lineage(step.withColumn("_going", going), hop)
-    more = step.agg(F.sum(F.col("_going").cast("int"))).first()[0]
-    return step, int(more or 0)
-
-
-def sized(frontier: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a frontier whose row count was just measured to be small."""
-    return F.broadcast(frontier) if rows <= BROADCAST_FRONTIER_ROWS else frontier
-
-
-def page_chain_order(spark, calls: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def page_chain_order(spark, calls: DataFrame) -> DataFrame:
     """Follow each report's ``_links.next`` chain from the handle, one row per step.
 
     Step 1 is the handle's next link.  The page for a URL is the first GET by
     call_seq with that URL, status 200 and a JSON object body; its next link
     gives the following step.  The chain ends after a page without a next link,
     at a URL with no such page (``found`` false), or before a URL already
-    visited.  Steps advance by one frontier join per hop on (request_id, url),
-    each hop checkpointed.
+    visited.  Chains are walked by pointer doubling within each request, so the
+    number of rounds grows with the logarithm of the longest chain.
     """
-    from pageloom.session import checkpoint_root
+    from pageloom.operators.chains import walk_chains
 
-    checkpoint_root(spark)
     heads = session_heads(calls).filter(F.col("has_handle") & F.col("next_href").isNotNull())
     pages = (calls.filter((F.col("method") == "GET") & (F.col("status") == 200)
                           & _is_object_text(F.col("body")))
@@ -410,33 +381,10 @@ def page_chain_order(spark, calls: DataFrame, max_steps: int = 100_000) -> DataF
                            _order("call_seq", "call_id")).alias("p"))
              .select("request_id", "url", F.col("p")["cp"].alias("current_page"),
                      F.col("p")["nx"].alias("next_url")))
-    # Partition the lookup table once; each hop then shuffles only the frontier.
-    pages = (pages.withColumn("found", F.lit(True))
-             .repartition("request_id", "url").persist())
-    frontier = heads.select("request_id", F.lit(1).alias("step"), F.col("next_href").alias("url"),
-                            F.array(F.col("next_href")).alias("visited"))
-    steps = []
-    live = heads.count()
-    for hop in range(max_steps):
-        step = (sized(frontier, live).join(pages, ["request_id", "url"], "left")
-                .select("request_id", "step", "url", "visited", "current_page", "next_url",
-                        F.coalesce("found", F.lit(False)).alias("found")))
-        going = (F.col("found") & F.col("next_url").isNotNull()
-                 & ~F.coalesce(F.array_contains("visited", F.col("next_url")), F.lit(False)))
-        step, live = walk_step(step, hop, going)
-        steps.append(step.drop("visited", "next_url", "_going"))
-        if not live:
-            break
-        frontier = (step.filter("_going")
-                    .select("request_id", (F.col("step") + 1).alias("step"),
-                            F.col("next_url").alias("url"),
-                            F.concat(F.col("visited"), F.array(F.col("next_url")))
-                            .alias("visited")))
-    else:
-        raise RuntimeError(f"page chains longer than {max_steps} steps")
-    walked = steps[0]
-    for step in steps[1:]:
-        walked = walked.unionByName(step)
-    return (walked
-            .select("request_id", F.col("step").cast("int").alias("step"), "url", "found",
+    starts = heads.select("request_id", F.col("next_href").alias("start"))
+    walked = walk_chains(spark, starts, pages.select("request_id", "url", "next_url"),
+                         ["request_id"])
+    return (walked.join(pages.withColumn("found", F.lit(True)), ["request_id", "url"], "left")
+            .select("request_id", (F.col("pos") + 1).cast("int").alias("step"), "url",
+                    F.coalesce("found", F.lit(False)).alias("found"),
                     F.col("current_page").cast("int").alias("current_page")))

@@ -288,3 +288,43 @@ def link_chains(origins, link_calls):
                 break
             url, hop = nxt, hop + 1
     return out
+
+
+def page_chains(calls):
+    """(request, step) -> (url, found, current_page) by walking _links.next from the handle."""
+    hs = heads(calls)
+    pages = {}
+    for r in sorted(calls, key=order_key):
+        if r["method"] != "GET" or r["status"] != 200 or r["body"] is None:
+            continue
+        ok, v = parse(r["body"])
+        if not ok or not is_obj(v) or (r["request_id"], r["url"]) in pages:
+            continue
+        md = get(v, "metadata")
+        cp = int_of(get(md[0], "current_page")) if md and is_obj(md[0]) else None
+        links = get(v, "_links")
+        nxt = get(links[0], "next") if links and is_obj(links[0]) else None
+        href = get(nxt[0], "href") if nxt and is_obj(nxt[0]) else None
+        href = href[0] if href and isinstance(href[0], str) and not isinstance(href[0], Raw) else None
+        pages[(r["request_id"], r["url"])] = (cp if cp is not None and -2**31 <= cp < 2**31 else None, href)
+    out = {}
+    for rid, h in hs.items():
+        if "handle" not in h:
+            continue
+        ok, v = parse(h["handle"]["body"])
+        links = get(v, "_links") if ok else None
+        nxt = get(links[0], "next") if links and is_obj(links[0]) else None
+        href = get(nxt[0], "href") if nxt and is_obj(nxt[0]) else None
+        url = href[0] if href and isinstance(href[0], str) and not isinstance(href[0], Raw) else None
+        step, seen = 1, set()
+        while url is not None:
+            seen.add(url)
+            page = pages.get((rid, url))
+            if page is None:
+                out[(rid, step)] = (url, False, None)
+                break
+            out[(rid, step)] = (url, True, page[0])
+            if page[1] is None or page[1] in seen:
+                break
+            url, step = page[1], step + 1
+    return out

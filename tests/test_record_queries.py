@@ -230,8 +230,6 @@ def test_parallel_fetch_and_chain(spark, ctx):
             continue
         for k in range(1, tp + 1):
             assert (rid, k) in pages
-    chain = P.page_chain_order(spark, calls_df).collect()
-    steps = {}
-    for r in chain:
-        steps.setdefault(r.request_id, []).append(r.step)
-    assert all(sorted(s) == list(range(1, len(s) + 1)) for s in steps.values())
+    chain = {(r.request_id, r.step): (r.url, r.found, r.current_page)
+             for r in P.page_chain_order(spark, calls_df).collect()}
+    assert chain == M.page_chains(calls)
