@@ -70,6 +70,7 @@ def walk_chains(spark: SparkSession, starts: DataFrame, succ: DataFrame,
 
     seg = starts.select(*scope, "start", F.col("start").alias("url"),
                         F.lit(0).cast("bigint").alias("pos"))
+    rounds = []
     for k in range(len(levels) - 1, -1, -1):
         jump = levels[k].filter(F.col("to").isNotNull())
         second = (seg.join(jump, [*scope, "url"])
@@ -77,4 +78,8 @@ def walk_chains(spark: SparkSession, starts: DataFrame, succ: DataFrame,
                           (F.col("pos") + F.lit(2 ** k)).alias("pos")))
         seg = _keep(seg.unionByName(second).groupBy(*scope, "start", "url")
                     .agg(F.min("pos").alias("pos")), k + depth)
-    return seg
+        rounds.append(seg)
+    result = seg.checkpoint()
+    for df in levels + rounds:
+        df.unpersist()
+    return result

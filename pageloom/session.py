@@ -12,12 +12,14 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(app_name: str = "pageloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
     and Arrow for the Python helpers.  On a cluster, pass ``master=None`` and
-    let the launcher decide.
+    let the launcher decide; ``driver_memory`` matters only when this call
+    starts the JVM (local mode, where the driver also runs the tasks).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(app_name: str = "pageloom", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

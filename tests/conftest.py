@@ -8,7 +8,8 @@ from pageloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("pageloom-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("pageloom-tests", master="local[4]", shuffle_partitions=8,
+                            driver_memory="6g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pageloom-test-ck-"))
     yield session
