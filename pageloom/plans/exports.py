@@ -12,6 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pageloom.functions import jsonudf
+from pageloom.functions.timefmt import utc_month
 from pageloom.operators import flatten as FL
 from pageloom.operators import links as L
 from pageloom.operators import pages as P
@@ -20,6 +22,7 @@ from pageloom.operators import requests as R
 from pageloom.operators import transactions as TX
 from pageloom.session import run_folder
 from pageloom.sinks import files
+from pageloom.sinks.jdbc import index_plan as plan_indexes
 from pageloom.sinks.versioned import exists
 from pageloom.sources.tables import (distinct_requests, read_link_calls, read_link_origins,
                                      read_report_calls, read_report_requests, read_table)
@@ -123,8 +126,6 @@ def export_report(spark: SparkSession, base_dir: str, out: str | None = None,
 
 def partitioned_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Merged transactions as Parquet partitioned by currency and creation month, read back."""
-    from pageloom.functions.timefmt import utc_month
-
     out = out or run_folder(spark, "partitioned")
     merged = TX.merge_transactions(P.page_records_full(read_report_calls(spark, base_dir)))
     files.write_partitioned(merged.withColumn("month", utc_month(F.col("created_at"))), out,
@@ -139,8 +140,6 @@ def link_crawl_export(spark: SparkSession, base_dir: str, out: str | None = None
     Pages of one origin are written in hop order by one task; rerunning replaces
     an origin's folder.  Returns the lines read back with their hop.
     """
-    from pageloom.functions import jsonudf
-
     out = out or run_folder(spark, "link_crawl")
     scan = L.link_scan(spark, read_link_origins(spark, base_dir), read_link_calls(spark, base_dir))
     ok = (scan.filter(F.col("status").between(200, 299))
@@ -182,9 +181,8 @@ def typed_wide_export(spark: SparkSession, base_dir: str, out: str | None = None
 
 def index_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """What publishing will do with each index spec, given the indexes already present."""
-    from pageloom.sinks.jdbc import index_plan as plan
-
-    return plan(read_table(spark, base_dir, "index_specs"), read_table(spark, base_dir, "db_indexes"))
+    return plan_indexes(read_table(spark, base_dir, "index_specs"),
+                        read_table(spark, base_dir, "db_indexes"))
 
 
 def validate_and_quarantine(spark: SparkSession, requests: DataFrame, quarantine: str) -> DataFrame:

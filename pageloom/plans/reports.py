@@ -16,6 +16,7 @@ from pageloom.operators import paths as PA
 from pageloom.operators import requests as R
 from pageloom.operators import transactions as TX
 from pageloom.sources.tables import read_report_calls, read_report_requests
+from pageloom.sources.tables import dedupe_call_log as land_call_log, read_link_calls
 
 WIDEN_COLUMNS = ("id", "type", "status", "amount", "currency", "customer_id", "customer_name",
                  "lines_0_sku", "notes")
@@ -225,8 +226,6 @@ def latency_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pageloom.sources.tables import read_link_calls
-
     return C.late_arrivals(_calls(spark, base_dir), read_link_calls(spark, base_dir))
 
 
@@ -235,9 +234,7 @@ def retry_success_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_call_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pageloom.sources.tables import dedupe_call_log as land
-
-    return land(spark, base_dir)
+    return land_call_log(spark, base_dir)
 
 
 def records_with_pages(spark: SparkSession, base_dir: str) -> DataFrame:
