@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.llm import embeddings, fingerprints, jaccard, packing, quality, tokenstore, toxicity, urls
+from pageloom.llm import bpe, embeddings, fingerprints, jaccard, packing, quality, substrings, tokenstore, toxicity, urls
 from pageloom.llm.tokens import read_tokenizer
 from pageloom.session import run_folder
 
@@ -86,3 +86,19 @@ def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that links of 80 % shared word shingles connect, for every document."""
     return jaccard.shingle_links(_table(spark, base_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes they decode to."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = bpe.encode_documents(_table(spark, base_dir, "documents"), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier."""
+    left = substrings.without_repeats(_table(spark, base_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
