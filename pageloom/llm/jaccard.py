@@ -169,3 +169,18 @@ def shingle_links(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     return (signatures.join(joined, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that links lead from to a smaller id.
+
+    Of rows with the same id and text one stays.  Rows with a null id all stay.
+    """
+    groups = shingle_links(docs, words, percent, id_col, text_col)
+    others = groups.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    repeated = docs.groupBy(id_col).count().filter("count > 1").select(id_col)
+    stays = docs.join(others, id_col, "left_anti").select(*docs.columns)
+    return (stays.join(repeated, id_col, "left_anti")
+            .unionByName(stays.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+            .select(*docs.columns))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.jsonudf import ship_package
@@ -64,17 +64,10 @@ def first_places(stretches: pd.DataFrame, window: int) -> tuple[list[np.ndarray]
     return np.split(doc, cuts), np.split(start, cuts)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """``doc_id, n_words, n_removed, kept`` for every document.
-
-    A word goes if any window of ``window`` words around it also starts earlier: in a
-    document of a smaller id, or earlier in its own.  ``kept`` is the text as it was where
-    nothing goes, and else the other words joined by blanks; a null text stays null.  Rows that share an id
-    count as one place.  Null ids come after all others.
-    """
+def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """``row, later``: every document with the starts of its windows that also start earlier."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
                        .alias("doc"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,24 +130,46 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
             .select(*place, F.transform(later, lambda i: F.col("start") + i).alias("later"))
             .filter(F.size("later") > 0).groupBy(*place).agg(F.flatten(F.collect_list("later")).alias("later")))
 
-    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text, starts in zip(batch["text"], batch["later"]):
-                words = split_words(text)
-                if starts is None:
-                    found.append((len(words), 0, text))
-                    continue
-                edges = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window, -1)
-                stays = np.cumsum(edges)[:-1] == 0
-                left = b" ".join([word for word, stay in zip(words, stays.tolist()) if stay])
-                found.append((len(words), int((~stays).sum()), left.decode("utf-8")))
-            result = pd.DataFrame(found, columns=["n_words", "n_removed", "kept"])
-            yield result.assign(id=batch["id"].to_numpy())
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (rows.join(gone, place, "left").select(F.col("id").cast("string"), "text", "later")
-            .mapInPandas(kept, "id string, n_words long, n_removed long, kept string")
-            .select(F.col("id").cast(kind).alias(id_col), "n_words", "n_removed", "kept"))
+    return rows.join(gone, place, "left").select("row", "later")
+
+
+def _stripped(text: Column, later: Column, window: int) -> Column:
+    """``n_words, n_removed, kept`` of a text without the words of its later windows."""
+    @F.pandas_udf("n_words long, n_removed long, kept string")
+    def strip(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
+        found = []
+        for text, starts in zip(texts, windows):
+            words = split_words(text)
+            if starts is None:
+                found.append((len(words), 0, text))
+                continue
+            edges = np.zeros(len(words) + 1, np.int64)
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, starts + window, -1)
+            stays = np.cumsum(edges)[:-1] == 0
+            left = b" ".join([word for word, stay in zip(words, stays.tolist()) if stay])
+            found.append((len(words), int((~stays).sum()), left.decode("utf-8")))
+        return pd.DataFrame(found, columns=["n_words", "n_removed", "kept"])
+    return strip(text, later)
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``doc_id, n_words, n_removed, kept`` for every document.
+
+    A word goes if any window of ``window`` words around it also starts earlier: in a
+    document of a smaller id, or earlier in its own.  ``kept`` is the text as it was where
+    nothing goes, and else the other words joined by blanks; a null text stays null.  Rows
+    that share an id and a text count as one place.  Null ids come after all others.
+    """
+    found = _later_windows(docs, window, id_col, text_col)
+    stripped = _stripped(F.col(f"row.{text_col}"), F.col("later"), window)
+    return found.select(F.col(f"row.{id_col}").alias(id_col), stripped.alias("left")).select(id_col, "left.*")
+
+
+def strip_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """The documents with all their columns, their texts without passages that occur earlier."""
+    found = _later_windows(docs, window, id_col, text_col)
+    stripped = _stripped(F.col(f"row.{text_col}"), F.col("later"), window)["kept"]
+    return found.select(*(stripped.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
