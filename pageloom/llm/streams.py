@@ -32,3 +32,18 @@ def sorted_groups(batches: Iterator[pd.DataFrame], columns: Sequence[str]) -> It
         last = tuple(marks[-1])
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Batches sorted by a column, cut so that each holds all rows of its groups."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(batch):
+            values = batch[column].to_numpy()
+            last = int(np.argmax(values == values[-1]))
+            if last:
+                yield batch.iloc[:last]
+            held = batch.iloc[last:]
+    if held is not None:
+        yield held

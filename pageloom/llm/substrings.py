@@ -14,13 +14,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from pageloom.functions.jsonudf import ship_package
 from pageloom.llm.fmindex import FmIndex
 from pageloom.llm.hashing import WordHashes, rolling, split_words
-from pageloom.llm.streams import sorted_groups
+from pageloom.llm.streams import whole_groups
+from pageloom.llm.tables import written
 
 WINDOW, GRAM, SHARD_WORDS = 20, 6, 1_000_000
 
@@ -64,11 +67,34 @@ def first_places(stretches: pd.DataFrame, window: int) -> tuple[list[np.ndarray]
     return np.split(doc, cuts), np.split(start, cuts)
 
 
+def _searched_shard(stretches: list[pd.DataFrame], window: int) -> pd.DataFrame:
+    shard = pd.concat(stretches, ignore_index=True)
+    docs, starts = first_places(shard, window)
+    return pd.DataFrame({"digest": shard["digest"], "docs": docs, "starts": starts,
+                         "first_doc": shard["doc"], "first_start": shard["start"]})
+
+
+@F.pandas_udf(BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda text: None if text is None else pack(text.encode("utf-8")))
+
+
+def decompress(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
 def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """``row, later``: every document with the starts of its windows that also start earlier."""
+    """``row, text, later``: starts of each document's windows that also start earlier.
+
+    ``row`` holds the other columns; ``text`` is compressed.
+    """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
+    others = F.struct(*(c for c in docs.columns if c != text_col))
+    rows = docs.select(others.alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
                        .alias("doc"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
+    # Whole texts are shuffled twice, which costs half as much when they travel compressed.
+    packed = rows.withColumn("text", _compressed("text"))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -82,7 +108,8 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
 
     place = ["doc", "copy"]
     anchors = rows.select(*place, "text").mapInPandas(
-        runs, "doc long, copy long, anchor long, start int, count int").checkpoint()
+        runs, "doc long, copy long, anchor long, start int, count int")
+    anchors = written(anchors, "anchors")
     repeated = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     wanted = (anchors.join(repeated, "anchor").groupBy(*place)
               .agg(F.collect_set(F.struct("start", "count", "anchor")).alias("runs")))
@@ -92,45 +119,50 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
         for batch in batches:
             found = []
             for doc, copy, text, own in zip(batch["doc"], batch["copy"], batch["text"], batch["runs"]):
-                words = (hashes.of(split_words(text)) >> np.uint64(32)).astype("<u4")
+                words = (hashes.of(decompress(text).split()) >> np.uint64(32)).astype("<u4")
                 for run in own:
                     part = words[run["start"]:run["start"] + run["count"] + window - 1].tobytes()
                     found.append((doc, copy, run["start"], run["anchor"],
-                                  xxhash.xxh3_64_intdigest(part) - (1 << 63), part))
-            yield pd.DataFrame(found, columns=["doc", "copy", "start", "anchor", "digest", "words"])
+                                  xxhash.xxh3_64_intdigest(part) - (1 << 63), run["count"], part))
+            yield pd.DataFrame(found, columns=["doc", "copy", "start", "anchor", "digest", "count", "words"])
 
-    places = (rows.dropDuplicates(place).join(wanted, place).select(*place, "text", "runs")
-              .mapInPandas(stretches, "doc long, copy long, start int, anchor long, digest long, words binary")
-              .checkpoint())
+    places = (packed.dropDuplicates(place).join(wanted, place).select(*place, "text", "runs")
+              .mapInPandas(stretches, "doc long, copy long, start int, anchor long, digest long, "
+                           "count int, words binary"))
+    places = written(places, "stretches")
     distinct = (places.groupBy("anchor", "digest")
                 .agg(F.min(F.struct("doc", "start")).alias("first"), F.any_value("words").alias("words"))
                 .select("anchor", "digest", "first.*", "words"))
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def result(held: list[pd.DataFrame]) -> pd.DataFrame:
-            shard = pd.concat(held, ignore_index=True)
-            docs_, starts = first_places(shard, window)
-            return pd.DataFrame({"digest": shard["digest"], "docs": docs_, "starts": starts})
         held, size = [], 0
-        for group in sorted_groups(batches, ["anchor"]):
-            held.append(group)
-            size += int(group["words"].map(len).sum()) // 4
+        for part in whole_groups(batches, "anchor"):
+            # A stretch alone under its anchor has no windows in common with any other.
+            shared = part["anchor"].duplicated(keep=False).to_numpy()
+            alone = part[~shared]
+            yield pd.DataFrame({"digest": alone["digest"], "docs": None, "starts": None,
+                                "first_doc": alone["doc"], "first_start": alone["start"]})
+            held.append(part[shared])
+            size += int(held[-1]["words"].map(len).sum()) // 4
             if size >= SHARD_WORDS:
-                yield result(held)
+                yield _searched_shard(held, window)
                 held, size = [], 0
-        if held:
-            yield result(held)
+        if size:
+            yield _searched_shard(held, window)
 
     firsts = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInPandas(searched, "digest long, docs array<long>, starts array<int>"))
+              .mapInPandas(searched, "digest long, docs array<long>, starts array<int>, "
+                                     "first_doc long, first_start int"))
     # Windows that aren't the first of their kind, as starts in their own document.
-    later = F.filter(F.sequence(F.lit(0), F.size("docs") - 1), lambda i: ~(
-        (F.element_at("docs", i + 1) == F.col("doc")) & (F.element_at("starts", i + 1) == F.col("start") + i)))
+    own = F.sequence(F.lit(0), F.col("count") - 1)
+    moved = (F.col("first_doc") != F.col("doc")) | (F.col("first_start") != F.col("start"))
+    later = F.when(F.col("docs").isNull(), F.when(moved, own).otherwise(F.slice(own, 1, 0))).otherwise(
+        F.filter(own, lambda i: (F.element_at("docs", i + 1) != F.col("doc"))
+                 | (F.element_at("starts", i + 1) != F.col("start") + i)))
     gone = (places.drop("words", "anchor").join(firsts, "digest")
             .select(*place, F.transform(later, lambda i: F.col("start") + i).alias("later"))
             .filter(F.size("later") > 0).groupBy(*place).agg(F.flatten(F.collect_list("later")).alias("later")))
-
-    return rows.join(gone, place, "left").select("row", "later")
+    return packed.join(gone, place, "left").select("row", "text", "later")
 
 
 def _stripped(text: Column, later: Column, window: int) -> Column:
@@ -139,9 +171,10 @@ def _stripped(text: Column, later: Column, window: int) -> Column:
     def strip(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
         found = []
         for text, starts in zip(texts, windows):
-            words = split_words(text)
+            raw = None if text is None else decompress(text)
+            words = raw.split() if raw else []
             if starts is None:
-                found.append((len(words), 0, text))
+                found.append((len(words), 0, None if raw is None else raw.decode("utf-8")))
                 continue
             edges = np.zeros(len(words) + 1, np.int64)
             np.add.at(edges, starts, 1)
@@ -163,7 +196,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     that share an id and a text count as one place.  Null ids come after all others.
     """
     found = _later_windows(docs, window, id_col, text_col)
-    stripped = _stripped(F.col(f"row.{text_col}"), F.col("later"), window)
+    stripped = _stripped(F.col("text"), F.col("later"), window)
     return found.select(F.col(f"row.{id_col}").alias(id_col), stripped.alias("left")).select(id_col, "left.*")
 
 
@@ -171,5 +204,5 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """The documents with all their columns, their texts without passages that occur earlier."""
     found = _later_windows(docs, window, id_col, text_col)
-    stripped = _stripped(F.col(f"row.{text_col}"), F.col("later"), window)["kept"]
+    stripped = _stripped(F.col("text"), F.col("later"), window)["kept"]
     return found.select(*(stripped.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
