@@ -116,5 +116,5 @@ def fit_quality(docs: DataFrame, labels: DataFrame, eligible: Column, label: str
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, eligible, max_rows)
     rows = sample.select("label", _statistics("text").alias("x")).collect()
-    return fit_discriminant(np.array([r.x for r in rows], dtype=float).reshape(len(rows), -1),
+    return fit_discriminant(np.array([r.x for r in rows], dtype=float),
                             np.array([r.label for r in rows]))
