@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-_CACHE_LIMIT = 400_000
+_CACHE_LIMIT = 100_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -26,7 +26,7 @@ from pageloom.llm.labels import labelled_sample
 
 MAX_TRAINING_ROWS = 20_000
 LEAST_SHARE = 0.005
-_CACHE_LIMIT = 400_000
+_CACHE_LIMIT = 200_000
 
 # Symbols of the character model: 0 between words, a-z, the letters U+00DF-U+00FF, and
 # one for all other letters.
