@@ -164,9 +164,9 @@ def retry_success_model(calls: DataFrame, prior: float = 2.0) -> DataFrame:
             .when(F.col("status").isNull(), F.lit("no_status"))
             .otherwise(F.col("status").cast("string")))
     feats = out.select("call_id", "label", "method", kind.alias("kind"),
-                       F.least(F.col("attempt"), F.lit(4)).alias("attempt_bucket"))
+                       "attempt")
     everything = Window.partitionBy()
-    keys = ["method", "kind", "attempt_bucket"]
+    keys = ["method", "kind", "attempt"]
     cells = (feats.groupBy(*keys).agg(F.sum("label").alias("hits"),
                                       F.count(F.lit(1)).alias("n"))
              .withColumn("base", F.sum("hits").over(everything) / F.sum("n").over(everything))

@@ -48,12 +48,22 @@ def _is_object_text(body: Column) -> Column:
     return F.ltrim(body).startswith("{")
 
 
+def _is_json_object(body: Column) -> Column:
+    """Whether a body is a whole, valid JSON object; a cut-off one is not."""
+    return _is_object_text(body) & jsonudf.is_json(body)
+
+
+def _page_numbers(total_pages: Column) -> Column:
+    """1 to ``total_pages``; null for a report without pages."""
+    return F.when(total_pages >= 1, F.sequence(F.lit(1), total_pages))
+
+
 def parse_envelopes(calls: DataFrame) -> DataFrame:
     """One row per distinct call with its body parsed into typed envelope fields."""
     env = F.col("env")
     return (distinct_calls(calls.select("call_id", "request_id", "call_seq", "method",
                                         "status", "body"))
-            .withColumn("env", F.when(_is_object_text(F.col("body")),
+            .withColumn("env", F.when(_is_json_object(F.col("body")),
                                       envelope(F.col("body"))))
             .select(
                 "call_id", "request_id", "call_seq", "method", "status",
@@ -211,8 +221,7 @@ def report_scan(requests: DataFrame, calls: DataFrame) -> DataFrame:
     pages = declared_pages(calls, heads)
     expected = (heads.filter(F.col("has_handle") & (F.col("start_status") != 204))
                 .select("request_id", "self_href",
-                        F.explode(F.sequence(F.lit(1), F.col("total_pages"))).alias("page"))
-                .filter(F.col("page") >= 1))
+                        F.explode(_page_numbers(F.col("total_pages"))).alias("page")))
     missing = (expected.join(pages.select("request_id", "page"), ["request_id", "page"],
                              "left_anti")
                .groupBy("request_id").agg(F.min("page").alias("stop_page")))
@@ -295,8 +304,7 @@ def page_gaps(calls: DataFrame) -> DataFrame:
     """Page numbers each report's handle declared but that never arrived as a usable page."""
     heads = session_heads(calls).filter(F.col("has_handle") & F.col("total_pages").isNotNull())
     expected = heads.select("request_id",
-                            F.explode(F.sequence(F.lit(1), F.col("total_pages"))).alias("page"))
-    expected = expected.filter(F.col("page") >= 1)
+                            F.explode(_page_numbers(F.col("total_pages"))).alias("page"))
     have = first_pages(calls).select("request_id", "page")
     return expected.join(have, ["request_id", "page"], "left_anti")
 
@@ -310,16 +318,14 @@ def parallel_page_fetch(calls: DataFrame) -> DataFrame:
     heads = session_heads(calls).filter(F.col("has_handle") & F.col("total_pages").isNotNull()
                                         & F.col("self_href").isNotNull())
     wanted = (heads.select("request_id",
-                           F.explode(F.sequence(F.lit(1), F.col("total_pages"))).alias("page"),
+                           F.explode(_page_numbers(F.col("total_pages"))).alias("page"),
                            "self_href")
-              .filter(F.col("page") >= 1)
               .select("request_id", "page",
                       F.concat(F.col("self_href"), F.lit("?page="),
                                F.col("page").cast("string")).alias("url")))
     gets = calls.filter(F.col("method") == "GET").select(
         "request_id", "url", "call_seq", "call_id", "status", "body")
-    ok = gets.filter((F.col("status") == 200) & _is_object_text(F.col("body"))
-                     & F.from_json(F.col("body"), PAGE_META_SCHEMA).isNotNull())
+    ok = gets.filter((F.col("status") == 200) & _is_json_object(F.col("body")))
     order = _order("call_seq", "call_id")
     best = ok.groupBy("request_id", "url").agg(
         F.min_by(F.struct("status", "body"), order).alias("hit"))
@@ -367,10 +373,9 @@ def page_chain_order(spark, calls: DataFrame) -> DataFrame:
     """
     heads = session_heads(calls).filter(F.col("has_handle") & F.col("next_href").isNotNull())
     pages = (calls.filter((F.col("method") == "GET") & (F.col("status") == 200)
-                          & _is_object_text(F.col("body")))
+                          & _is_json_object(F.col("body")))
              .select("request_id", "url", "call_seq", "call_id",
                      F.from_json(F.col("body"), PAGE_META_SCHEMA).alias("meta"))
-             .filter(F.col("meta").isNotNull())
              .groupBy("request_id", "url")
              .agg(F.min_by(F.struct(F.col("meta")["metadata"]["current_page"].alias("cp"),
                                     F.col("meta")["_links"]["next"]["href"].alias("nx")),

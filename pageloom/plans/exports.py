@@ -92,13 +92,14 @@ def export_plan(requests: DataFrame, records: DataFrame, run_time: dt.datetime)
             .withColumn("written", F.col("records") > 0))
 
 
-def _log_fallbacks(plan: DataFrame, limit: int = 100) -> None:
+def _log_fallbacks(plan: DataFrame) -> None:
+    """One error line for each response format that is neither csv nor json."""
     odd = (plan.filter(F.lower(F.coalesce("response_format", F.lit(""))).isin("csv", "json")
                        == F.lit(False))
-           .select("request_id", "response_format").limit(limit).collect())
+           .groupBy("response_format").count().collect())
     for row in odd:
-        LOG.error("request %s: response format %r is not csv or json; exporting json",
-                  row["request_id"], row["response_format"])
+        LOG.error("response format %r is not csv or json; exporting json for %d requests",
+                  row["response_format"], row["count"])
 
 
 def export_records(plan: DataFrame, records: DataFrame, out: str) -> None:
@@ -155,17 +156,14 @@ def link_crawl_export(spark: SparkSession, base_dir: str, out: str | None = None
                     F.col("hop").cast("int").alias("hop"), F.col("line").alias("body")))
 
 
-def typed_wide_export(spark: SparkSession, base_dir: str, out: str | None = None,
-                      max_columns: int = 1000) -> DataFrame:
+def typed_wide_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """All reports as one typed wide table: a safely named, typed column per flattened path."""
     out = out or run_folder(spark, "typed_wide")
     records = P.page_records(read_report_calls(spark, base_dir))
     leafy = FL.with_leaves(records).persist()
     leaves = FL.explode_leaves(leafy, FL.RECORD_KEYS)
     layout = (PA.typed_columns(leaves).join(PA.column_name_map(leaves), "path")
-              .orderBy("path").limit(max_columns + 1).collect())
-    if len(layout) > max_columns:
-        raise ValueError(f"more than {max_columns} flattened paths; keep the data in leaf form")
+              .orderBy("path").collect())
     cols = []
     for row in layout:
         value = FL.leaf_value(F.col("leaves"), row["path"])

@@ -40,7 +40,7 @@ def index_plan(specs: DataFrame, existing: DataFrame) -> DataFrame:
                             _norm(F.col("index_name")).alias("i")).distinct()
             .withColumn("in_db", F.lit(True)))
     earlier = Window.partitionBy("t", "i", "invalid").orderBy("spec_id")
-    planned = (s.join(F.broadcast(have), ["t", "i"], "left")
+    planned = (s.join(have, ["t", "i"], "left")
                .withColumn("first_valid", F.row_number().over(earlier) == 1))
     exists_already = F.coalesce(F.col("in_db"), F.lit(False)) | ~F.col("first_valid")
     action = (F.when(F.col("invalid"), "invalid")
