@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
 
 def build_session(app_name: str = "pageloom", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -44,31 +41,15 @@ def build_session(app_name: str = "pageloom", master: str | None = None,
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that ``spark.checkpoint.dir`` or the session's own setting names.
 
-    Jobs land intermediate tables, stream checkpoints and outputs below it.  When
-    the setting is absent, a local-mode session gets a fresh temporary folder
-    (registered as its checkpoint folder); a cluster session must name one.
+    Jobs land intermediate tables, stream checkpoints and outputs below it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for the cluster")
-    app = spark.sparkContext.applicationId
-    if app not in _LOCAL_FALLBACK:
-        folder = tempfile.mkdtemp(prefix="pageloom-")
-        spark.sparkContext.setCheckpointDir(folder)
-        _LOCAL_FALLBACK[app] = spark.sparkContext.getCheckpointDir() or folder
-    return _LOCAL_FALLBACK[app].rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all machines share")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
