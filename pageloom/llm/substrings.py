@@ -2,9 +2,9 @@
 
 Every window of consecutive words is routed by an anchor, the smallest hash among the word
 groups inside it, so that equal windows meet.  Only windows whose anchor occurs more than
-once can repeat; their stretches of text are gathered, one for all copies, into shards of
-bounded size.  Each shard gets a compressed FM-index, and a backward search of its windows
-finds which of them occur where first.
+once can repeat.  Equal stretches of text under an anchor are known by their digests alone;
+where stretches differ, one copy of each is gathered into shards.  Each shard gets a
+compressed FM-index, and a backward search of its windows finds which occur where first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,11 @@ from pyspark.sql.types import BinaryType
 
 from pageloom.functions.jsonudf import ship_package
 from pageloom.llm.fmindex import FmIndex
-from pageloom.llm.hashing import WordHashes, rolling, split_words
+from pageloom.llm.hashing import WordHashes, mix, rolling, split_words
 from pageloom.llm.streams import whole_groups
-from pageloom.llm.tables import written
+from pageloom.llm.tables import written, written_for_now
 
-WINDOW, GRAM, SHARD_WORDS = 20, 6, 1_000_000
+WINDOW, GRAM, SHARD_WORDS = 20, 4, 1_000_000
 
 
 def anchored_runs(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,16 +66,28 @@ def first_places(stretches: pd.DataFrame, window: int) -> tuple[list[np.ndarray]
     return np.split(doc, cuts), np.split(start, cuts)
 
 
+def stretch_digests(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
+    """One digest for the words that each run of windows covers, the same wherever they stand."""
+    base = np.uint64(0x9E3779B97F4A7C15)
+    back = np.uint64(pow(int(base), -1, 1 << 64))
+    powers = np.cumprod(np.full(len(hashes), base))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    shifts = np.append(np.uint64(1), np.cumprod(np.full(len(hashes), back)))
+    return mix((sums[starts + counts + window - 1] - sums[starts]) * shifts[starts]).view(np.int64)
+
+
 def _searched_shard(stretches: list[pd.DataFrame], window: int) -> pd.DataFrame:
+    """The stretches with a window that starts earlier elsewhere, and where each window does first."""
     shard = pd.concat(stretches, ignore_index=True)
     docs, starts = first_places(shard, window)
-    return pd.DataFrame({"digest": shard["digest"], "docs": docs, "starts": starts,
-                         "first_doc": shard["doc"], "first_start": shard["start"]})
+    moved = [bool((found != doc).any() or (at != start + np.arange(len(at))).any())
+             for found, at, doc, start in zip(docs, starts, shard["doc"], shard["start"])]
+    return shard[["anchor", "digest"]].assign(docs=docs, starts=starts)[moved]
 
 
 @F.pandas_udf(BinaryType())
 def _compressed(texts: pd.Series) -> pd.Series:
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     return texts.map(lambda text: None if text is None else pack(text.encode("utf-8")))
 
 
@@ -85,9 +96,9 @@ def decompress(packed: bytes) -> bytes:
 
 
 def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """``row, text, later``: starts of each document's windows that also start earlier.
+    """``row, text, later``: runs of each document's windows that also start earlier.
 
-    ``row`` holds the other columns; ``text`` is compressed.
+    ``row`` holds the other columns; ``text`` is compressed.  A run of ``n`` windows is the number ``start * window + n - 1``.
     """
     ship_package(docs.sparkSession)
     others = F.struct(*(c for c in docs.columns if c != text_col))
@@ -95,54 +106,48 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
                        .alias("doc"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
     # Whole texts are shuffled twice, which costs half as much when they travel compressed.
     packed = rows.withColumn("text", _compressed("text"))
+    place, kind = ["doc", "copy"], ["anchor", "digest"]
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            found = [anchored_runs(hashes.of(split_words(text)), window, GRAM) for text in batch["text"]]
-            sizes = [len(anchors) for anchors, _, _ in found]
-            joined = [np.concatenate(column) for column in zip(*found)] if found else [[], [], []]
+            found = []
+            for text in batch["text"]:
+                words = hashes.of(split_words(text))
+                anchors, starts, counts = anchored_runs(words, window, GRAM)
+                found.append((anchors, starts, counts, stretch_digests(words, starts, counts, window)))
+            sizes = [len(own[0]) for own in found]
+            joined = [np.concatenate(column) for column in zip(*found)] if found else [[]] * 4
             yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), sizes),
-                                "copy": np.repeat(batch["copy"].to_numpy(), sizes),
-                                "anchor": joined[0], "start": joined[1], "count": joined[2]})
-
-    place = ["doc", "copy"]
-    anchors = rows.select(*place, "text").mapInPandas(
-        runs, "doc long, copy long, anchor long, start int, count int")
-    anchors = written(anchors, "anchors")
-    repeated = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = (anchors.join(repeated, "anchor").groupBy(*place)
-              .agg(F.collect_set(F.struct("start", "count", "anchor")).alias("runs")))
+                                "copy": np.repeat(batch["copy"].to_numpy(), sizes), "anchor": joined[0],
+                                "start": joined[1], "count": joined[2], "digest": joined[3]})
+
+    found = rows.select(*place, "text").mapInPandas(
+        runs, "doc long, copy long, anchor long, start int, count int, digest long")
+    with written_for_now(found, "anchors") as every:
+        repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+        shared = written(every.join(repeated, "anchor"), "shared-anchors")
+    # Equal stretches need no search: their first copy stands for all.
+    kinds = written(shared.groupBy(*kind).agg(F.min(F.struct("doc", "start", "copy", "count")).alias("first")),
+                    "stretches")
+    varied = kinds.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    wanted = (kinds.join(varied, "anchor").groupBy(F.col("first.doc").alias("doc"), F.col("first.copy").alias("copy"))
+              .agg(F.collect_list(F.struct("first.start", "first.count", *kind)).alias("runs")))
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             found = []
-            for doc, copy, text, own in zip(batch["doc"], batch["copy"], batch["text"], batch["runs"]):
+            for doc, text, own in zip(batch["doc"], batch["text"], batch["runs"]):
                 words = (hashes.of(decompress(text).split()) >> np.uint64(32)).astype("<u4")
-                for run in own:
-                    part = words[run["start"]:run["start"] + run["count"] + window - 1].tobytes()
-                    found.append((doc, copy, run["start"], run["anchor"],
-                                  xxhash.xxh3_64_intdigest(part) - (1 << 63), run["count"], part))
-            yield pd.DataFrame(found, columns=["doc", "copy", "start", "anchor", "digest", "count", "words"])
-
-    places = (packed.dropDuplicates(place).join(wanted, place).select(*place, "text", "runs")
-              .mapInPandas(stretches, "doc long, copy long, start int, anchor long, digest long, "
-                           "count int, words binary"))
-    places = written(places, "stretches")
-    distinct = (places.groupBy("anchor", "digest")
-                .agg(F.min(F.struct("doc", "start")).alias("first"), F.any_value("words").alias("words"))
-                .select("anchor", "digest", "first.*", "words"))
+                found += [(run["anchor"], run["digest"], doc, run["start"],
+                           words[run["start"]:run["start"] + run["count"] + window - 1].tobytes()) for run in own]
+            yield pd.DataFrame(found, columns=[*kind, "doc", "start", "words"])
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for part in whole_groups(batches, "anchor"):
-            # A stretch alone under its anchor has no windows in common with any other.
-            shared = part["anchor"].duplicated(keep=False).to_numpy()
-            alone = part[~shared]
-            yield pd.DataFrame({"digest": alone["digest"], "docs": None, "starts": None,
-                                "first_doc": alone["doc"], "first_start": alone["start"]})
-            held.append(part[shared])
+            held.append(part.drop_duplicates(kind))
             size += int(held[-1]["words"].map(len).sum()) // 4
             if size >= SHARD_WORDS:
                 yield _searched_shard(held, window)
@@ -150,17 +155,18 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
         if size:
             yield _searched_shard(held, window)
 
-    firsts = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInPandas(searched, "digest long, docs array<long>, starts array<int>, "
-                                     "first_doc long, first_start int"))
-    # Windows that aren't the first of their kind, as starts in their own document.
-    own = F.sequence(F.lit(0), F.col("count") - 1)
-    moved = (F.col("first_doc") != F.col("doc")) | (F.col("first_start") != F.col("start"))
-    later = F.when(F.col("docs").isNull(), F.when(moved, own).otherwise(F.slice(own, 1, 0))).otherwise(
-        F.filter(own, lambda i: (F.element_at("docs", i + 1) != F.col("doc"))
-                 | (F.element_at("starts", i + 1) != F.col("start") + i)))
-    gone = (places.drop("words", "anchor").join(firsts, "digest")
-            .select(*place, F.transform(later, lambda i: F.col("start") + i).alias("later"))
+    moved = (packed.join(wanted, place).select("doc", "text", "runs")
+             .mapInPandas(stretches, "anchor long, digest long, doc long, start int, words binary")
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInPandas(searched, "anchor long, digest long, docs array<long>, starts array<int>"))
+    run = F.col("start").cast("long") * window
+    copied = (F.col("first.doc") != F.col("doc")) | (F.col("first.start") != F.col("start"))
+    single = F.filter(F.sequence(F.lit(0), F.col("count") - 1),
+                      lambda i: (F.element_at("docs", i + 1) != F.col("doc"))
+                      | (F.element_at("starts", i + 1) != F.col("start") + i))
+    later = (F.when(F.col("docs").isNotNull(), F.transform(single, lambda i: run + i * window))
+             .when(copied, F.array(run + F.col("count") - 1)))
+    gone = (shared.join(kinds.join(moved, kind, "left"), kind).select(*place, later.alias("later"))
             .filter(F.size("later") > 0).groupBy(*place).agg(F.flatten(F.collect_list("later")).alias("later")))
     return packed.join(gone, place, "left").select("row", "text", "later")
 
@@ -170,15 +176,16 @@ def _stripped(text: Column, later: Column, window: int) -> Column:
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def strip(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
         found = []
-        for text, starts in zip(texts, windows):
+        for text, runs in zip(texts, windows):
             raw = None if text is None else decompress(text)
             words = raw.split() if raw else []
-            if starts is None:
+            if runs is None:
                 found.append((len(words), 0, None if raw is None else raw.decode("utf-8")))
                 continue
+            starts, more = np.divmod(runs, window)
             edges = np.zeros(len(words) + 1, np.int64)
             np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + window, -1)
+            np.add.at(edges, starts + more + window, -1)
             stays = np.cumsum(edges)[:-1] == 0
             left = b" ".join([word for word, stay in zip(words, stays.tolist()) if stay])
             found.append((len(words), int((~stays).sum()), left.decode("utf-8")))
