@@ -125,8 +125,11 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
     found = rows.select(*place, "text").mapInPandas(
         runs, "doc long, copy long, anchor long, start int, count int, digest long")
     with written_for_now(found, "anchors") as every:
+        # Joins split the rows of a frequent key only where both sides come straight from a shuffle,
+        # so the narrow sides of the two joins that meet every row are written first.
         repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-        shared = written(every.join(repeated, "anchor"), "shared-anchors")
+        with written_for_now(repeated, "repeated-anchors") as repeated:
+            shared = written(every.join(repeated, "anchor"), "shared-anchors")
     # Equal stretches need no search: their first copy stands for all.
     kinds = written(shared.groupBy(*kind).agg(F.min(F.struct("doc", "start", "copy", "count")).alias("first")),
                     "stretches")
@@ -159,6 +162,7 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
              .mapInPandas(stretches, "anchor long, digest long, doc long, start int, words binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(searched, "anchor long, digest long, docs array<long>, starts array<int>"))
+    firsts = written(kinds.join(moved, kind, "left"), "first-places")
     run = F.col("start").cast("long") * window
     copied = (F.col("first.doc") != F.col("doc")) | (F.col("first.start") != F.col("start"))
     single = F.filter(F.sequence(F.lit(0), F.col("count") - 1),
@@ -166,7 +170,7 @@ def _later_windows(docs: DataFrame, window: int, id_col: str, text_col: str) ->
                       | (F.element_at("starts", i + 1) != F.col("start") + i))
     later = (F.when(F.col("docs").isNotNull(), F.transform(single, lambda i: run + i * window))
              .when(copied, F.array(run + F.col("count") - 1)))
-    gone = (shared.join(kinds.join(moved, kind, "left"), kind).select(*place, later.alias("later"))
+    gone = (shared.join(firsts, kind).select(*place, later.alias("later"))
             .filter(F.size("later") > 0).groupBy(*place).agg(F.flatten(F.collect_list("later")).alias("later")))
     return packed.join(gone, place, "left").select("row", "text", "later")
 
