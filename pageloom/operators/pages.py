@@ -161,10 +161,12 @@ def unique_pages(calls: DataFrame) -> DataFrame:
 def declared_pages(calls: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Kept pages whose number lies within 1..total_pages declared by the handle."""
     heads = session_heads(calls) if heads is None else heads
-    return (first_pages(calls)
-            .join(heads.filter(F.col("has_handle")).select("request_id", "total_pages"),
-                  "request_id")
-            .filter((F.col("page") >= 1) & (F.col("page") <= F.col("total_pages"))))
+    # Joining on the page as well keeps the partitioning of the kept pages, so their bodies
+    # are shuffled once and a large report stays spread over many tasks.
+    declared = (heads.filter(F.col("has_handle"))
+                .select("request_id", "total_pages",
+                        F.explode(_page_numbers(F.col("total_pages"))).alias("page")))
+    return first_pages(calls).join(declared, ["request_id", "page"])
 
 
 def records_of_pages(pages: DataFrame) -> DataFrame:
@@ -173,10 +175,12 @@ def records_of_pages(pages: DataFrame) -> DataFrame:
     Keeps page metadata (``call_id``, ``called_at``) for ordering and ties.
     Pages without a transactions array give no rows.
     """
+    # A plain posexplode lets the optimizer add a filter on the array, which parses pages twice.
     return (pages.select("request_id", "page", "call_id", "called_at",
                          jsonudf.page_transactions(F.col("body")).alias("tx"))
             .select("request_id", "page", "call_id", "called_at",
-                    F.posexplode("tx").alias("record_pos", "record")))
+                    F.posexplode_outer("tx").alias("record_pos", "record"))
+            .filter(F.col("record_pos").isNotNull()))
 
 
 def page_records_full(calls: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def write_json_pages(spark: SparkSession, base_dir: str, out: str | None = None)
     pages = P.declared_pages(read_report_calls(spark, base_dir))
     files.write_json_pages(pages, out)
     lines = files.read_numbered_lines(spark, out, "request_id")
-    return lines.select("request_id", "line_no",
-                        F.json_array_length("line").cast("int").alias("records"),
+    # Spark's own array length is null for arrays that hold a bare NaN.
+    records = jsonudf.page_transactions(F.concat(F.lit('{"transactions":'), "line", F.lit("}")))
+    return lines.select("request_id", "line_no", F.size(records).cast("int").alias("records"),
                         F.col("line").alias("body"))
 
 

@@ -13,6 +13,7 @@ from pageloom.operators import pages as P
 from pageloom.operators import transactions as TX
 from pageloom.plans import exports
 from pageloom.session import local_path, run_folder
+from pageloom.sinks import files
 from pageloom.sources.tables import (read_link_calls, read_link_origins, read_report_calls,
                                      read_report_requests)
 from pageloom.streaming import jobs as streams
@@ -34,9 +35,9 @@ def test_write_csv_round_trip(spark, odd):
             leaves[r.request_id][(r.page, r.record_pos)][r.path] = r.value
     assert set(result) == set(leaves)
     for rid, recs in leaves.items():
-        files = glob.glob(os.path.join(local_path(out), f"request_id={rid}", "*.txt"))
-        assert len(files) == 1
-        with open(files[0], encoding="utf-8", newline="") as fh:
+        written = glob.glob(os.path.join(local_path(out), f"request_id={rid}", "*.txt"))
+        assert len(written) == 1
+        with open(written[0], encoding="utf-8", newline="") as fh:
             rows = list(csv.reader(io.StringIO(fh.read())))
         header = sorted({p for rec in recs.values() for p in rec})
         assert rows[0] == header
@@ -50,6 +51,27 @@ def test_write_csv_round_trip(spark, odd):
             assert row == [rec.get(h) or "" for h in header]
 
 
+def test_csv_of_records_without_names(spark):
+    # Records made up for the test: only empty objects, only scalars, and one named value.
+    rows = [("empty", 1, 0, "{}"), ("empty", 1, 1, "{}"), ("scalars", 1, 0, "5"),
+            ("scalars", 2, 0, "6"), ("named", 1, 0, '{"a":1}'), ("named", 1, 1, "{}")]
+    out = run_folder(spark, "csv-nameless")
+    records = spark.createDataFrame(rows, "request_id string, page int, record_pos int, record string")
+    headers = {r.request_id: r.header for r in files.write_csv(records, out).collect()}
+    assert headers == {"empty": "", "scalars": "", "named": "a"}
+    counts = {r.request_id: r.lines for r in files.read_csv_counts(spark, out).collect()}
+    assert counts == {"empty": 2, "scalars": 2, "named": 2}
+
+
+def test_json_pages_of_reports_with_records(spark):
+    # Bodies made up for the test: a bare NaN, an empty page, and a report of empty pages only.
+    rows = [("a", 1, '{"transactions":[{"x":NaN},{"x":2}]}'), ("a", 2, '{"transactions":[]}'),
+            ("a", 3, "{}"), ("none", 1, '{"transactions":[]}')]
+    pages = spark.createDataFrame(rows, "request_id string, page int, body string")
+    lines = [(r.request_id, r.page) for r in files.page_lines(pages).collect()]
+    assert sorted(lines) == [("a", 1), ("a", 2)]
+
+
 def test_write_json_appends(spark, odd):
     out = run_folder(spark, "json-test")
     got = {r.request_id: r.lines for r in exports.write_json(spark, odd, out).collect()}
