@@ -139,19 +139,21 @@ def partitioned_export(spark: SparkSession, base_dir: str, out: str | None = Non
 def link_crawl_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Crawl every origin's chain and write each 2xx page body as a JSON line per origin folder.
 
-    Pages of one origin are written in hop order by one task; rerunning replaces
-    an origin's folder.  Returns the lines read back with their hop.
+    Pages of one origin are written in hop order; rerunning replaces an origin's
+    folder.  Returns the lines read back with their hop.
     """
     out = out or run_folder(spark, "link_crawl")
     scan = L.link_scan(spark, read_link_origins(spark, base_dir), read_link_calls(spark, base_dir))
     ok = (scan.filter(F.col("status").between(200, 299))
           .select("origin_id", F.col("hop").cast("bigint").alias("hop"),
                   jsonudf.compact_json(F.col("body")).alias("line"))
-          .filter(F.col("line").isNotNull()))
-    files.write_lines(ok, out, "origin_id", ("hop",), "overwrite")
+          .filter(F.col("line").isNotNull()).persist())
+    files.write_line_ranges(ok, out, "origin_id", ("hop",), "overwrite")
     back = files.read_numbered_lines(spark, out, "origin_id")
     hops = ok.select("origin_id", "hop", F.row_number().over(
-        Window.partitionBy("origin_id").orderBy("hop")).cast("int").alias("line_no"))
+        Window.partitionBy("origin_id").orderBy("hop")).cast("int").alias("line_no")).persist()
+    hops.count()
+    ok.unpersist()
     return (back.join(hops, ["origin_id", "line_no"])
             .select(F.col("origin_id").cast("bigint").alias("origin_id"),
                     F.col("hop").cast("int").alias("hop"), F.col("line").alias("body")))

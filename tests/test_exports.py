@@ -72,6 +72,31 @@ def test_json_pages_of_reports_with_records(spark):
     assert sorted(lines) == [("a", 1), ("a", 2)]
 
 
+def test_json_pages_of_a_report_larger_than_a_file_may_be(spark):
+    # Bodies made up for the test; whole files of over 2,000 bytes can't be read as one row.
+    rows = [(rid, page, f'{{"transactions":[{{"id":{page}}}]}}')
+            for rid, last in (("large", 500), ("small", 3)) for page in range(1, last + 1)]
+    pages = spark.createDataFrame(rows, "request_id string, page int, body string").repartition(5)
+    settings = {"spark.sql.sources.binaryFile.maxLength": "2000",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    out = run_folder(spark, "json-pages-large")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        files.write_json_pages(pages, out)
+        want = sorted((rid, page, f'[{{"id":{page}}}]') for rid, page, _ in rows)
+        assert sorted(map(tuple, files.read_numbered_lines(spark, out, "request_id").collect())) == want
+        files.write_json_pages(pages, out)
+        twice = files.read_numbered_lines(spark, out, "request_id").collect()
+        assert sorted(map(tuple, twice)) == sorted(want + want)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(glob.glob(os.path.join(local_path(out), "request_id=large", "*.txt"))) > 2
+
+
 def test_write_json_appends(spark, odd):
     out = run_folder(spark, "json-test")
     got = {r.request_id: r.lines for r in exports.write_json(spark, odd, out).collect()}
