@@ -40,9 +40,11 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 _READ, _JOIN, _BREAK, _SECOND, _FURTHER = 0.7, 0.4, 2.0, 3.5, 0.5
 
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){2,}(?![^\W_])")
-_STRETCHED = re.compile(r"([^\W\d_])\1\1")
+_STRETCHED = re.compile(r"([^\W\d_])\1")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-_HIDDEN = re.compile(r"[^\W\d_][\d@$!|+(€.\-_*]+[^\W\d_]|^[\d@$!|+(€]+[^\W\d_]{2,}|[^\W\d_]{2,}[\d@$!|+(€]+$")
+# Look-alikes inside a word, or at its beginning or end, also next to quotation marks and such.
+_HIDDEN = re.compile(r"[^\W\d_][\d@$!|+(€.\-_*]+[^\W\d_]|(?:^|[\W_])[\d@$!|+(€]+[^\W\d_]{2,}"
+                     r"|[^\W\d_]{2,}[\d@$!|+(€]+(?:[\W_]|$)")
 
 
 def _symbol_table() -> np.ndarray:
