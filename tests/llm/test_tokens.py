@@ -57,6 +57,17 @@ def test_token_store_round_trip(spark, docs, tmp_path):
     assert tokenstore.read_token_store(spark, path + "-empty").count() == 0
 
 
+def test_token_store_finds_documents_by_id(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokenstore, "SHARD_IDS", 50)
+    path = str(tmp_path / "a store")
+    tokenstore.write_token_store(docs, read_tokenizer(_path("byte_bpe_50k.json")), path, end_id=0)
+    everything = [tuple(r) for r in tokenstore.read_token_store(spark, path).collect()]
+    for ids in ([3, 11, 90, 3, None, 50, -7, 10**12], [50], list(range(len(ODD)))):
+        wanted = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+        found = [tuple(r) for r in tokenstore.find_documents(spark, path, wanted).collect()]
+        assert sorted(found) == sorted(r for r in everything if r[0] is not None and r[0] in ids)
+
+
 def test_perfect_hash_is_minimal_and_knows_foreign_keys():
     keys = np.unique(np.random.default_rng(1).integers(-2**62, 2**62, 5000))
     index = tokenstore.PerfectHash.build(keys)
