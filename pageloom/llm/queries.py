@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.llm import bpe, embeddings, fingerprints, jaccard, packing, quality, substrings, tokenstore, toxicity, urls
+from pageloom.llm import (bpe, embeddings, fingerprints, jaccard, neighbours, packing, phrases, quality, substrings,
+                          tokenstore, toxicity, urls)
 from pageloom.llm.tokens import read_tokenizer
 from pageloom.session import run_folder
 
@@ -102,3 +103,13 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     left = substrings.without_repeats(_table(spark, base_dir, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language that stand out most from the frequencies of their parts."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("id") % 20 == 0)
