@@ -124,7 +124,7 @@ def index_vectors(embeddings: DataFrame, k: int, id_col: str, vector_col: str) -
         F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = (embeddings.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
             .filter(F.col("id").isNotNull() & sound))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(CENTRE_ROWS).toPandas()["vector"]
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(CENTRE_ROWS).toArrow().to_pandas()["vector"]
     centres = {size: np.mean(np.stack(group.to_list()), axis=0) for size, group in sample.groupby(sample.map(len))}
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
