@@ -44,42 +44,37 @@ def _quote(text: str) -> str:
     return json.dumps(text, ensure_ascii=False)
 
 
+class _Text(str):
+    """Text that is printed as it stands."""
+
+
 def dumps(value) -> str:
-    """Print a parsed value back as compact JSON text, non-ASCII unescaped."""
+    """Print a parsed value back as compact JSON text, non-ASCII unescaped, however deep it is."""
     parts: list[str] = []
-    _dump(value, parts)
+    waiting = [value]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, (_Text, Number)):
+            parts.append(node)
+        elif isinstance(node, str):
+            parts.append(_quote(node))
+        elif isinstance(node, list):
+            is_object = isinstance(node, Members)
+            opened, closed = "{}" if is_object else "[]"
+            parts.append(opened)
+            waiting.append(_Text(closed))
+            for i in range(len(node) - 1, -1, -1):
+                if is_object:
+                    waiting += node[i][1], _Text(_quote(node[i][0]) + ":")
+                else:
+                    waiting.append(node[i])
+                if i:
+                    waiting.append(_Text(","))
+        else:
+            parts.append("null" if node is None else "true" if node else "false")
     return "".join(parts)
 
 
-def _dump(value, parts: list[str]) -> None:
-    if isinstance(value, Members):
-        parts.append("{")
-        for i, (key, item) in enumerate(value):
-            if i:
-                parts.append(",")
-            parts.append(_quote(key))
-            parts.append(":")
-            _dump(item, parts)
-        parts.append("}")
-    elif isinstance(value, list):
-        parts.append("[")
-        for i, item in enumerate(value):
-            if i:
-                parts.append(",")
-            _dump(item, parts)
-        parts.append("]")
-    elif isinstance(value, Number):
-        parts.append(str(value))
-    elif isinstance(value, str):
-        parts.append(_quote(value))
-    elif value is True:
-        parts.append("true")
-    elif value is False:
-        parts.append("false")
-    else:
-        parts.append("null")
-
-
 def kind_of(value) -> str:
     """JSON kind of a parsed value: object, array, string, number, boolean or null."""
     if isinstance(value, Members):
@@ -155,32 +150,28 @@ def leaves_indexed(value) -> dict:
 def leaves_collapsed(value) -> dict:
     """Flatten without positions: objects in arrays merge, scalar arrays stay whole.
 
-    A member's name is its key, prefixed by the parent name and ``_`` unless the
-    parent name is empty.  An array passes its name to its container elements;
-    its scalar elements form one ``array`` leaf under the bare last object key,
-    assigned after the other elements.  Later results override earlier ones.
-    Returns name -> [value_text, kind].
+    A member is named by the keys that lead to it, joined with ``_``.  An array hands its own
+    name to the objects and arrays in it.  Its other elements together form one ``array`` leaf
+    under the last key alone, which is set after everything else in that array.  Later leaves
+    override earlier ones.  Returns name -> [value_text, kind].
     """
-    out: dict = {}
-
-    def walk(node, name: str, key: str) -> None:
+    found: dict = {}
+    waiting = [(value, "", "")]
+    while waiting:
+        node, name, key = waiting.pop()
         if isinstance(node, Members):
-            for k, item in node:
-                walk(item, k if name == "" else name + "_" + k, k)
+            inside = name and name + "_"
+            waiting += [(item, inside + own, own) for own, item in reversed(node)]
+        elif isinstance(node, tuple):
+            found[key] = [dumps(list(node)), "array"]
         elif isinstance(node, list):
-            scalars = []
-            for item in node:
-                if isinstance(item, list):
-                    walk(item, name, key)
-                else:
-                    scalars.append(item)
+            scalars = tuple(item for item in node if not isinstance(item, list))
             if scalars:
-                out[key] = [dumps(scalars), "array"]
+                waiting.append((scalars, name, key))
+            waiting += [(item, name, key) for item in reversed(node) if isinstance(item, list)]
         else:
-            out[name] = [scalar_text(node), kind_of(node)]
-
-    walk(value, "", "")
-    return out
+            found[name] = [scalar_text(node), kind_of(node)]
+    return found
 
 
 def array_widths(value) -> list[tuple[str, int]]:
@@ -197,6 +188,42 @@ def array_widths(value) -> list[tuple[str, int]]:
     return found
 
 
+def _escaped(key: str) -> str:
+    return key.replace("~", "~0").replace("/", "~1")
+
+
+def table_rows(value) -> list[tuple[str, str, str]]:
+    """Rows of one table per array: (object keys leading to it, positions, scalars as JSON).
+
+    An element that is no array is a row of its array's table, as is the value itself of the
+    table without a name.  A row holds the scalars outside deeper arrays by their indexed
+    names; of a repeated key the last member counts.
+    """
+    rows = []
+    elements = [(value, "", "")]
+    while elements:
+        element, table, position = elements.pop()
+        if isinstance(element, list) and not isinstance(element, Members):
+            before = position and position + "."
+            elements.extend((item, table, f"{before}{i}") for i, item in enumerate(element))
+            continue
+        fields: dict[str, object] = {}
+        nodes = [(element, "", table)]
+        while nodes:
+            node, name, path = nodes.pop()
+            if isinstance(node, Members):
+                last: dict[str, object] = {}
+                for key, item in reversed(node):
+                    last.setdefault(key, item)
+                nodes.extend((item, f"{name}{key}_", f"{path}/{_escaped(key)}") for key, item in last.items())
+            elif isinstance(node, list):
+                elements.append((node, path, position))
+            else:
+                fields[name[:-1]] = node
+        rows.append((table, position, dumps(Members(fields.items()))))
+    return rows
+
+
 _WS = re.compile(r"[ \t\n\r]*")
 _SCAN = json.JSONDecoder().scan_once
 

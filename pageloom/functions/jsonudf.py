@@ -120,6 +120,25 @@ def leaves_collapsed(record: Column) -> Column:
     return _flatten_collapsed(record)
 
 
+ROW_TYPE = T.ArrayType(T.StructType([T.StructField(n, _S) for n in ("table_path", "position", "fields")]))
+
+
+def _table_rows(record):
+    ok, value = jt.try_loads(record)
+    return [dict(zip(ROW_TYPE.elementType.names, row)) for row in jt.table_rows(value)] if ok else None
+
+
+@F.pandas_udf(ROW_TYPE)
+def _split_tables(records: pd.Series) -> pd.Series:
+    return records.map(_table_rows)
+
+
+def table_rows(record: Column) -> Column:
+    """A record's rows in one table per array, each with its position and its scalars as JSON."""
+    ship_package()
+    return _split_tables(record)
+
+
 def _widths(record):
     ok, value = jt.try_loads(record)
     if not ok:

@@ -18,12 +18,13 @@ from pageloom.operators import flatten as FL
 from pageloom.operators import links as L
 from pageloom.operators import pages as P
 from pageloom.operators import paths as PA
+from pageloom.operators import relational
 from pageloom.operators import requests as R
 from pageloom.operators import transactions as TX
 from pageloom.session import run_folder
 from pageloom.sinks import files
 from pageloom.sinks.jdbc import index_plan as plan_indexes
-from pageloom.sinks.versioned import exists
+from pageloom.sinks.versioned import exists, write_version
 from pageloom.sources.tables import (distinct_requests, read_link_calls, read_link_origins,
                                      read_report_calls, read_report_requests, read_table)
 
@@ -136,6 +137,24 @@ def partitioned_export(spark: SparkSession, base_dir: str, out: str | None = Non
     return back.groupBy("currency", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def relational_tables(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every array of the records as a table of its own, linked by positions; all rows read back."""
+    out = out or run_folder(spark, "relational")
+    relational.write_relational(P.page_records(read_report_calls(spark, base_dir)), out)
+    return relational.read_relational(spark, out)
+
+
+def change_feed(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """New and changed transactions of each day, written as a table by day.
+
+    Each run writes a new version of the table, so a rerun never doubles a day's rows.
+    """
+    out = out or run_folder(spark, "change_feed")
+    feed = TX.change_feed(P.page_records_full(read_report_calls(spark, base_dir)))
+    path = write_version(spark, feed.hint("rebalance", "day"), out, partition_by=("day",))
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
 def link_crawl_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Crawl every origin's chain and write each 2xx page body as a JSON line per origin folder.
 

@@ -242,3 +242,18 @@ def records_with_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _records_full(spark, base_dir).select(
         "request_id", "page", F.col("record_pos").cast("int").alias("record_pos"), "record",
         "call_id", "called_at")
+
+
+def stale_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.stale_exports(_records_full(spark, base_dir))
+
+
+def month_end_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.month_end_status(_records_full(spark, base_dir))
+
+
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges that no complete report covers, by line of business and date field."""
+    requests = _requests(spark, base_dir)
+    manifest = P.report_manifest(requests, _calls(spark, base_dir))
+    return R.backfill_plan(requests, manifest.filter("complete"))
