@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageloom.functions import jsontext as jt
+from pageloom.session import limit_batches
 
 _shipped: set[str] = set()
 _ship_lock = threading.Lock()
@@ -28,11 +29,12 @@ def ship_package(spark: SparkSession | None = None) -> None:
 
     Deployments normally install the package on every node; shipping a zip of
     it through ``addPyFile`` keeps ad-hoc sessions working too.  Done once per
-    application.
+    application.  Batches sent to the workers are limited in every session.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
+    limit_batches(spark)
     app = spark.sparkContext.applicationId
     with _ship_lock:
         if app in _shipped:
