@@ -45,6 +45,11 @@ _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 # Look-alikes inside a word, or at its beginning or end, also next to quotation marks and such.
 _HIDDEN = re.compile(r"[^\W\d_][\d@$!|+(€.\-_*]+[^\W\d_]|(?:^|[\W_])[\d@$!|+(€]+[^\W\d_]{2,}"
                      r"|[^\W\d_]{2,}[\d@$!|+(€]+(?:[\W_]|$)")
+# Letters that share a look-alike are one letter in an outline; other marks leave no trace.
+_OUTLINE = str.maketrans({"l": "i"} | {mark: letters[0] for mark, letters in LOOKALIKES.items()})
+_TRACELESS = re.compile(r"[\W_]+")
+_REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+_MARKS = frozenset(mark for mark in LOOKALIKES if not mark.isdigit())
 
 
 def _symbol_table() -> np.ndarray:
@@ -174,6 +179,39 @@ def terms(word: str, cost: np.ndarray) -> set[str]:
     return found
 
 
+def outline(word: str) -> str:
+    """What all readings of a disguised word have in common, once each."""
+    return _REPEATED.sub(r"\1", _TRACELESS.sub("", word.translate(_OUTLINE)))
+
+
+class TermFilter:
+    """Tells quickly that no reading of a word can be or begin with one of some terms.
+
+    A reading keeps the order of the letters and only joins, parts, replaces or repeats them, so
+    its outline lies within that of the word.  Words where this may fail are always admitted:
+    those with a look-alike sign within them, several such signs, or rare numerals.
+    """
+
+    def __init__(self, terms: Iterable[str]):
+        terms = list(terms)
+        self._heads = {term[:3] for term in terms}
+        outlines = {outline(term) for term in terms}
+        self._size = min(map(len, outlines), default=1)
+        self._outlines = {found[:self._size] for found in outlines}
+
+    def admits(self, word: str) -> bool:
+        bare = _EDGES.sub("", word)
+        if bare[:3] in self._heads:
+            return True
+        if not (_STRETCHED.search(word) or _HIDDEN.search(word) or " " in word):
+            return False
+        marks = _MARKS.intersection(word)
+        if len(marks) > 1 or marks.intersection(bare) or not (word.isascii() or bare.isalpha()):
+            return True
+        found, size = outline(word), self._size
+        return any(found[i:i + size] in self._outlines for i in range(len(found) - size + 1))
+
+
 @dataclass
 class ToxicityModel:
     """Character model, term weights and the logistic curve from evidence to score."""
@@ -184,18 +222,21 @@ class ToxicityModel:
     bias: float = 0.0
     _cache: dict[str, float] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        self._filter = TermFilter(self.weights)
+
     def evidence(self, text: str | None) -> float:
         """Summed weight of the three weightiest words of a whole text."""
         if not text:
             return 0.0
         if len(self._cache) > _CACHE_LIMIT:
             self._cache.clear()
-        found, cache = [], self._cache
+        found, cache, admits = [], self._cache, self._filter.admits
         for word in words_and_runs(text):
             weight = cache.get(word)
             if weight is None:
                 weight = max((self.weights.get(t, 0.0) for t in terms(word, self.cost)),
-                             default=0.0)
+                             default=0.0) if admits(word) else 0.0
                 if len(word) <= 64:
                     cache[word] = weight
             if weight:
