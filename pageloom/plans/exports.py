@@ -25,6 +25,7 @@ from pageloom.session import run_folder
 from pageloom.sinks import files
 from pageloom.sinks.jdbc import index_plan as plan_indexes
 from pageloom.sinks.versioned import exists, write_version
+from pageloom.sources.exports import count_csv_lines
 from pageloom.sources.tables import (distinct_requests, read_link_calls, read_link_origins,
                                      read_report_calls, read_report_requests, read_table)
 
@@ -39,7 +40,7 @@ def write_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> Dat
     out = out or run_folder(spark, "csv")
     records = P.page_records(read_report_calls(spark, base_dir))
     headers = files.write_csv(records, out)
-    counts = files.read_csv_counts(spark, out)
+    counts = count_csv_lines(spark, out)
     return (headers.join(counts, "request_id", "left")
             .select("request_id", "header", F.coalesce("lines", F.lit(0)).alias("lines")))
 
@@ -105,13 +106,16 @@ def _log_fallbacks(plan: DataFrame) -> None:
 
 
 def export_records(plan: DataFrame, records: DataFrame, out: str) -> None:
-    """Write every non-empty report to its target below ``out``: CSV replaces, JSON appends."""
+    """Write every non-empty report to its target below ``out``: CSV replaces, JSON appends.
+
+    Requests may share a target, so each has a folder of its own within it.
+    """
     targets = plan.filter("written").select("request_id", "format", "target")
     tagged = records.join(targets, "request_id")
     csv = tagged.filter(F.col("format") == "csv").drop("format")
     jsn = tagged.filter(F.col("format") == "json").drop("format")
-    files.write_csv(csv, f"{out}/csv", group="target")
-    files.write_json(jsn, f"{out}/json", group="target")
+    files.write_csv(csv, f"{out}/csv", ("target", "request_id"))
+    files.write_json(jsn, f"{out}/json", ("target", "request_id"))
 
 
 def export_report(spark: SparkSession, base_dir: str, out: str | None = None,

@@ -14,6 +14,7 @@ from pageloom.operators import transactions as TX
 from pageloom.plans import exports
 from pageloom.session import local_path, run_folder
 from pageloom.sinks import files
+from pageloom.sources.exports import count_csv_lines
 from pageloom.sources.tables import (read_link_calls, read_link_origins, read_report_calls,
                                      read_report_requests)
 from pageloom.streaming import jobs as streams
@@ -36,9 +37,9 @@ def test_write_csv_round_trip(spark, odd):
     assert set(result) == set(leaves)
     for rid, recs in leaves.items():
         written = glob.glob(os.path.join(local_path(out), f"request_id={rid}", "*.txt"))
-        assert len(written) == 1
-        with open(written[0], encoding="utf-8", newline="") as fh:
-            rows = list(csv.reader(io.StringIO(fh.read())))
+        assert written
+        text = "".join(open(part, encoding="utf-8", newline="").read() for part in sorted(written))
+        rows = list(csv.reader(io.StringIO(text)))
         header = sorted({p for rec in recs.values() for p in rec})
         assert rows[0] == header
         assert result[rid] == (",".join(f'"{h}"' if any(c in h for c in ',"\r\n') else h
@@ -59,7 +60,7 @@ def test_csv_of_records_without_names(spark):
     records = spark.createDataFrame(rows, "request_id string, page int, record_pos int, record string")
     headers = {r.request_id: r.header for r in files.write_csv(records, out).collect()}
     assert headers == {"empty": "", "scalars": "", "named": "a"}
-    counts = {r.request_id: r.lines for r in files.read_csv_counts(spark, out).collect()}
+    counts = {r.request_id: r.lines for r in count_csv_lines(spark, out).collect()}
     assert counts == {"empty": 2, "scalars": 2, "named": 2}
 
 
