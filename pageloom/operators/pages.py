@@ -160,13 +160,17 @@ def unique_pages(calls: DataFrame) -> DataFrame:
 
 def declared_pages(calls: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Kept pages whose number lies within 1..total_pages declared by the handle."""
-    heads = session_heads(calls) if heads is None else heads
+    return within_declared(first_pages(calls), session_heads(calls) if heads is None else heads)
+
+
+def within_declared(pages: DataFrame, heads: DataFrame) -> DataFrame:
+    """The pages whose number lies within 1..total_pages of their report's head."""
     # Joining on the page as well keeps the partitioning of the kept pages, so their bodies
     # are shuffled once and a large report stays spread over many tasks.
     declared = (heads.filter(F.col("has_handle"))
                 .select("request_id", "total_pages",
                         F.explode(_page_numbers(F.col("total_pages"))).alias("page")))
-    return first_pages(calls).join(declared, ["request_id", "page"])
+    return pages.join(declared, ["request_id", "page"])
 
 
 def records_of_pages(pages: DataFrame) -> DataFrame:
@@ -273,17 +277,26 @@ def report_scan(requests: DataFrame, calls: DataFrame) -> DataFrame:
     return start.unionByName(later)
 
 
-def report_manifest(requests: DataFrame, calls: DataFrame) -> DataFrame:
+def records_on_page(body: Column) -> Column:
+    """How many records a page holds; -1 without a transactions array."""
+    return F.coalesce(F.size(jsonudf.page_transactions(body)), F.lit(-1))
+
+
+def report_manifest(requests: DataFrame, calls: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per request, what the handle declared against what actually arrived.
 
     ``complete`` holds for an empty (204) report, or when every declared page
     arrived exactly once as a kept page and the records add up to total_records.
+    ``pages`` may give the declared pages, if they were landed before.
     """
     heads = session_heads(calls)
-    pages = declared_pages(calls, heads)
-    got = (pages.select("request_id", "page",
-                        F.size(jsonudf.page_transactions(F.col("body"))).alias("n"))
-           .groupBy("request_id")
+    pages = declared_pages(calls, heads) if pages is None else pages
+    return manifest_of(requests, heads, pages.select("request_id", "page", records_on_page(F.col("body")).alias("n")))
+
+
+def manifest_of(requests: DataFrame, heads: DataFrame, pages: DataFrame) -> DataFrame:
+    """The manifest from report heads and the number of records ``n`` of each declared page."""
+    got = (pages.groupBy("request_id")
            .agg(F.count("page").cast("int").alias("pages_received"),
                 F.sum(F.when(F.col("n") >= 0, F.col("n")).otherwise(0)).cast("bigint")
                 .alias("records_received")))

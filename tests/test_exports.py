@@ -6,6 +6,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pageloom.operators import flatten as FL
 from pageloom.operators import links as L
@@ -13,7 +14,8 @@ from pageloom.operators import pages as P
 from pageloom.operators import transactions as TX
 from pageloom.plans import exports
 from pageloom.session import local_path, run_folder
-from pageloom.sinks import files
+from pageloom.sinks import files, keyed
+from pageloom.sinks.keyed import KeyedTable
 from pageloom.sources.exports import count_csv_lines
 from pageloom.sources.tables import (read_link_calls, read_link_origins, read_report_calls,
                                      read_report_requests)
@@ -162,6 +164,53 @@ def test_streams_end_equal_to_batch(spark, odd):
         TX.merge_transactions(P.page_records_full(calls)).collect())
 
 
+def test_streams_of_many_files_in_any_order(spark, odd, tmp_path):
+    """Copies of a page arrive newest first, and the stream stops and restarts on the way."""
+    calls = read_report_calls(spark, odd).persist()
+    requests = read_report_requests(spark, odd)
+    requests.write.parquet(f"{tmp_path}/report_requests.parquet")
+    # A later copy of a page with other records, made up for the test, comes first.
+    page = P.declared_pages(calls).filter("body like '%transactions%'").orderBy("call_id").first()
+    late = calls.filter(F.col("call_id") == page.call_id).withColumn("call_id", F.lit(10**12)).withColumn(
+        "call_seq", F.lit(10**6)).withColumn("body", F.regexp_replace("body", '"id": ?', '"id":77'))
+    everything = calls.unionByName(late)
+    parts = [everything.filter(F.col("call_seq") % 5 == i).orderBy(F.desc("call_seq")) for i in range(5)]
+    out = run_folder(spark, "stream-many")
+
+    def arrive(numbers):
+        for i in numbers:
+            part = f"{tmp_path}/{i}"
+            parts[i].coalesce(1).write.parquet(part)
+            os.rename(glob.glob(f"{part}/*.parquet")[0], f"{tmp_path}/report_calls_{i}.parquet")
+
+    arrive([0, 4])
+    streams.stream_manifest(spark, str(tmp_path), out + "/b").collect()
+    streams.stream_merge_transactions(spark, str(tmp_path), out + "/c").collect()
+    arrive([2, 1, 3])
+    manifest = streams.stream_manifest(spark, str(tmp_path), out + "/b")
+    assert sorted(manifest.collect()) == sorted(P.report_manifest(requests, everything).collect())
+    merged = streams.stream_merge_transactions(spark, str(tmp_path), out + "/c")
+    want = TX.merge_transactions(P.page_records_full(everything))
+    assert _nan_safe(merged.collect()) == _nan_safe(want.collect())
+    calls.unpersist()
+
+
+def test_keyed_table_writes_only_new_rows(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKETS", 3)
+    path = run_folder(spark, "keyed-test")
+    table, state = KeyedTable(spark, path, ("k",), ("v",)), {}
+    for batch in range(9):
+        rows = [(k, (k * 7 + batch * 5) % 11, batch) for k in range(batch % 4, 40 if batch == 0 else 12, 2)] * (batch != 3)
+        for _ in range(2):
+            table.merge(spark.createDataFrame(rows, "k long, v long, batch int"), batch)
+        for k, v, b in rows:
+            state[k] = max(state.get(k, (v, b)), (v, b), key=lambda x: x[0])
+        written = spark.read.parquet(f"{path}/delta={batch}").count() if rows else 0
+        assert written == len({k for k, _, _ in rows})
+        assert {r.k: r.v for r in table.read().collect()} == {k: v for k, (v, _) in state.items()}
+    assert glob.glob(f"{local_path(path)}/base=*")
+
+
 def test_stream_restart_emits_nothing_new(spark, odd):
     out = run_folder(spark, "stream-restart")
     first = sorted(streams.stream_request_intake(spark, odd, out).collect())
