@@ -202,12 +202,14 @@ def page_records(calls: DataFrame) -> DataFrame:
         "request_id", "page", F.col("record_pos").cast("int").alias("record_pos"), "record")
 
 
-def page_errors(calls: DataFrame) -> DataFrame:
-    """Kept pages that lack a transactions array, reported as errors."""
-    return (declared_pages(calls)
-            .filter(jsonudf.page_transactions(F.col("body")).isNull())
-            .select("request_id", "page", "call_id",
-                    F.lit("no_transactions").alias("error")))
+def records_and_errors(pages: DataFrame) -> DataFrame:
+    """Records of kept pages as ``kind`` record, pages without a transactions array as ``kind`` error."""
+    split = pages.select("request_id", "page", "call_id", jsonudf.page_transactions(F.col("body")).alias("tx"))
+    rows = split.select("request_id", "page", "call_id", F.col("tx").isNull().alias("bad"),
+                        F.posexplode_outer("tx").alias("record_pos", "record"))
+    return (rows.filter(F.col("bad") | F.col("record_pos").isNotNull())
+            .withColumn("error", F.when(F.col("bad"), "no_transactions"))
+            .withColumn("kind", F.when(F.col("bad"), "error").otherwise("record")).drop("bad"))
 
 
 def _page_of_url(url: Column) -> Column:

@@ -35,6 +35,36 @@ LOG = logging.getLogger("pageloom.exports")
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
+def page_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Land every record of the kept pages, and pages without a transactions array as errors.
+
+    Both come from one pass over the pages and are partitions of the table ``<out>``; the
+    records are returned, ``page_errors`` reads the others.
+    """
+    out = out or run_folder(spark, "page_records")
+    P.records_and_errors(P.declared_pages(read_report_calls(spark, base_dir))).write.partitionBy("kind").parquet(out)
+    return (spark.read.schema("request_id string, page int, record_pos int, record string")
+            .parquet(f"{out}/kind=record"))
+
+
+def page_errors(spark: SparkSession, out: str) -> DataFrame:
+    """``request_id, page, call_id, error`` of the pages that ``page_records`` could not split."""
+    return spark.read.parquet(out).filter("kind = 'error'").select("request_id", "page", "call_id", "error")
+
+
+def merge_transactions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Merge every delivered transaction into the table at ``out`` by id; reruns change nothing."""
+    out = out or run_folder(spark, "transactions")
+    versions = TX.merge_candidates(P.page_records_full(read_report_calls(spark, base_dir)))
+    return TX.merge_into_table(spark, versions, out).select(*TX.MERGED_COLUMNS)
+
+
+def quarantine_bad_pages(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write successful calls with unusable bodies, and the reason, to a quarantine table."""
+    out = out or run_folder(spark, "bad_pages")
+    return spark.read.parquet(write_version(spark, P.quarantine_bad_pages(read_report_calls(spark, base_dir)), out))
+
+
 def write_csv(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Each request's flattened records as one CSV; returns header and data lines read back."""
     out = out or run_folder(spark, "csv")
@@ -49,7 +79,7 @@ def write_json(spark: SparkSession, base_dir: str, out: str | None = None,
                runs: int = 2) -> DataFrame:
     """Append each request's records as JSON lines (twice by default); returns line counts."""
     out = out or run_folder(spark, "json")
-    records = P.page_records(read_report_calls(spark, base_dir))
+    records = page_records(spark, base_dir)
     for _ in range(runs):
         files.write_json(records, out)
     return files.read_json_counts(spark, out)
@@ -105,17 +135,19 @@ def _log_fallbacks(plan: DataFrame) -> None:
                   row["response_format"], row["count"])
 
 
-def export_records(plan: DataFrame, records: DataFrame, out: str) -> None:
+def export_records(plan: DataFrame, records: DataFrame, out: str, append: bool = True) -> None:
     """Write every non-empty report to its target below ``out``: CSV replaces, JSON appends.
 
-    Requests may share a target, so each has a folder of its own within it.
+    Requests may share a target, so each has a folder of its own within it.  With ``append``
+    false, JSON targets are left as they are.
     """
     targets = plan.filter("written").select("request_id", "format", "target")
     tagged = records.join(targets, "request_id")
     csv = tagged.filter(F.col("format") == "csv").drop("format")
     jsn = tagged.filter(F.col("format") == "json").drop("format")
     files.write_csv(csv, f"{out}/csv", ("target", "request_id"))
-    files.write_json(jsn, f"{out}/json", ("target", "request_id"))
+    if append:
+        files.write_json(jsn, f"{out}/json", ("target", "request_id"))
 
 
 def export_report(spark: SparkSession, base_dir: str, out: str | None = None,
@@ -123,7 +155,7 @@ def export_report(spark: SparkSession, base_dir: str, out: str | None = None,
     """The whole export: choose format and target per request, write non-empty reports."""
     out = out or run_folder(spark, "export")
     requests = read_report_requests(spark, base_dir)
-    records = P.page_records(read_report_calls(spark, base_dir))
+    records = page_records(spark, base_dir)
     plan = export_plan(requests, records, run_time).persist()
     _log_fallbacks(plan)
     export_records(plan, records, out)
@@ -229,8 +261,8 @@ def report_batch_run(spark: SparkSession, base_dir: str, out: str | None = None,
                      run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Validate, land pages, build manifests and export every non-empty valid report.
 
-    Pages are landed once under ``<out>/pages``; a rerun with the same ``out``
-    reuses the landed table instead of fetching again.
+    Pages are landed once under ``<out>/pages``; a rerun with the same ``out`` goes on from the
+    last finished step.  It reuses the landed pages and manifest, and never appends JSON twice.
     """
     out = out or run_folder(spark, "batch")
     requests = read_report_requests(spark, base_dir)
@@ -242,14 +274,14 @@ def report_batch_run(spark: SparkSession, base_dir: str, out: str | None = None,
         (P.declared_pages(calls).join(valid_ids, "request_id", "left_semi")
          .write.mode("overwrite").parquet(landed_path))
     landed = spark.read.parquet(landed_path)
-    manifest = P.report_manifest(valid, calls.join(valid_ids, "request_id", "left_semi"))
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    if not exists(spark, f"{out}/manifest/_SUCCESS"):
+        P.report_manifest(valid, calls, landed).write.mode("overwrite").parquet(f"{out}/manifest")
     manifest = spark.read.parquet(f"{out}/manifest")
     records = P.records_of_pages(landed).select(
         "request_id", "page", F.col("record_pos").cast("int").alias("record_pos"), "record")
     plan = export_plan(valid, records, run_time).persist()
     _log_fallbacks(plan)
-    export_records(plan, records, f"{out}/export")
+    export_records(plan, records, f"{out}/export", append=not exists(spark, f"{out}/export/json/_SUCCESS"))
     everyone = distinct_requests(requests).select("request_id")
     return (everyone.join(plan.select("request_id", "records", "target"), "request_id", "left")
             .join(manifest.select("request_id", "complete"), "request_id", "left")
@@ -300,13 +332,14 @@ def resume_report_scan(spark: SparkSession, base_dir: str, out: str | None = Non
 
 def resume_pass(spark: SparkSession, requests: DataFrame, calls: DataFrame, landed_path: str,
                 stop: tuple[int, int] | None) -> None:
-    """One (possibly interrupted) pass of the resumable scan."""
-    todo = _scan_with_ends(requests, calls)
-    if exists(spark, landed_path):
-        landed = spark.read.parquet(landed_path)
+    """One (possibly interrupted) pass of the resumable scan; ended requests are not replayed."""
+    landed = spark.read.parquet(landed_path) if exists(spark, landed_path) else None
+    if landed is not None:
         ended = landed.filter("session_end").select("request_id")
-        todo = (todo.join(ended, "request_id", "left_anti")
-                .join(landed.select("request_id", "page"), ["request_id", "page"], "left_anti"))
+        requests, calls = (table.join(ended, "request_id", "left_anti") for table in (requests, calls))
+    todo = _scan_with_ends(requests, calls)
+    if landed is not None:
+        todo = todo.join(landed.select("request_id", "page"), ["request_id", "page"], "left_anti")
     if stop is not None:
         cut, page = stop
         h = _request_order()

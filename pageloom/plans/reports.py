@@ -53,10 +53,6 @@ def unique_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.unique_pages(_calls(spark, base_dir))
 
 
-def page_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _records(spark, base_dir)
-
-
 def report_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.report_scan(_requests(spark, base_dir), _calls(spark, base_dir))
 
@@ -77,10 +73,6 @@ def page_chain_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.page_chain_order(spark, _calls(spark, base_dir))
 
 
-def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.quarantine_bad_pages(_calls(spark, base_dir))
-
-
 # Flattening
 
 def flatten_indexed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,10 +133,6 @@ def build_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.build_report_requests(_requests(spark, base_dir))
 
 
-def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.validate_requests(_requests(spark, base_dir))
-
-
 def includes_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.includes_coverage(_requests(spark, base_dir), _records(spark, base_dir))
 
@@ -163,10 +151,6 @@ def records_by_lob(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Transactions
 
-def merge_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TX.merge_transactions(_records_full(spark, base_dir))
-
-
 def transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.transaction_history(_records_full(spark, base_dir))
 
@@ -237,13 +221,6 @@ def dedupe_call_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_call_log(spark, base_dir)
 
 
-def records_with_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records with the call that delivered their page (for ordering and ties)."""
-    return _records_full(spark, base_dir).select(
-        "request_id", "page", F.col("record_pos").cast("int").alias("record_pos"), "record",
-        "call_id", "called_at")
-
-
 def stale_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return TX.stale_exports(_records_full(spark, base_dir))
 

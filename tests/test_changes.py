@@ -104,7 +104,7 @@ def test_month_end_status(spark, base, versions):
 def test_backfill_plan(spark, base):
     requests, calls = (M.load(base, name) for name in ("report_requests", "report_calls"))
     manifest = M.manifest(requests, calls)
-    valid = {r.request_id for r in reports.validate_requests(spark, base).collect() if r.valid}
+    valid = {r.request_id for r in exports.validate_requests(spark, base).collect() if r.valid}
     wanted, covered = defaultdict(set), defaultdict(set)
     for r in M.distinct_by(requests, "request_id"):
         if r["request_id"] in valid:

@@ -3,6 +3,7 @@
 import csv
 import glob
 import io
+import json
 import os
 
 import pytest
@@ -136,6 +137,58 @@ def test_resume_equals_uninterrupted_scan(spark, odd):
     assert got == want
 
 
+def test_resume_after_stops_inside_a_request(spark, odd):
+    requests, calls = read_report_requests(spark, odd), read_report_calls(spark, odd)
+    want = P.report_scan(requests, calls)
+    longest = want.groupBy("request_id").count().orderBy(F.desc("count")).select(F.xxhash64("request_id")).first()[0]
+    for stops in (((longest, 0),), ((longest, 1), (longest, 2), (longest, 2))):
+        got = exports.resume_report_scan(spark, odd, run_folder(spark, "resume-inside"), stops)
+        assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_exports_keep_reports_with_one_target_apart(spark, tmp_path):
+    # Requests and pages made up for the test: two CSV reports share a target, one id looks like a number.
+    body = lambda ids, page: json.dumps({"transactions": [{"id": i} for i in ids],
+                                         "metadata": {"total_pages": 2, "current_page": page}})
+    handle = '{"report_id":"r","metadata":{"total_records":4,"total_pages":2}}'
+    calls, requests = [], []
+    for n, (request, fmt) in enumerate((("007", "csv"), ("b", "csv"), ("c", "json"), ("none", "json"))):
+        requests.append((request, fmt, "same"))
+        calls.append((10 * n, request, 0, "POST", 201, handle))
+        if request != "none":
+            calls += [(10 * n + page, request, page, "GET", 200, body([n * 10 + page * 2, n * 10 + page * 2 + 1], page))
+                      for page in (2, 1)]
+        else:
+            calls.append((10 * n + 1, request, 1, "GET", 200, '{"metadata":{"current_page":1}}'))
+    names = "call_id long, request_id string, call_seq int, method string, status int, body string"
+    spark.createDataFrame(calls, names).write.parquet(f"{tmp_path}/report_calls.parquet")
+    spark.createDataFrame(requests, "request_id string, response_format string, target_path string").write.parquet(
+        f"{tmp_path}/report_requests.parquet")
+    out = run_folder(spark, "shared-target")
+    for _ in range(2):
+        written = {r.request_id: (r.target, r.written) for r in exports.export_report(spark, str(tmp_path), out).collect()}
+    assert written == {"007": ("same.csv", True), "b": ("same.csv", True), "c": ("same.json", True), "none": ("same.json", False)}
+    text = lambda folder: "".join(open(p).read() for p in sorted(glob.glob(f"{local_path(out)}/{folder}/*.txt")))
+    assert text("csv/target=same.csv/request_id=007") == "id\n2\n3\n4\n5\n"
+    assert text("csv/target=same.csv/request_id=b") == "id\n12\n13\n14\n15\n"
+    assert sorted(text("json/target=same.json/request_id=c").split()) == sorted([f'{{"id":{i}}}' for i in range(22, 26)] * 2)
+    lines = {r.request_id: (r.lines, r.distinct_lines) for r in exports.write_json(spark, str(tmp_path)).collect()}
+    assert lines == {"007": (8, 4), "b": (8, 4), "c": (8, 4)}
+    pages = {r.request_id for r in exports.write_json_pages(spark, str(tmp_path)).collect()}
+    assert pages == {"007", "b", "c"}
+    records = run_folder(spark, "records-and-errors")
+    assert exports.page_records(spark, str(tmp_path), records).count() == 12
+    assert [tuple(r) for r in exports.page_errors(spark, records).collect()] == [("none", 1, 31, "no_transactions")]
+
+
+def test_batch_run_goes_on_where_it_stopped(spark, odd):
+    out = run_folder(spark, "batch-again")
+    first = sorted(map(str, exports.report_batch_run(spark, odd, out).collect()))
+    lines = spark.read.text(f"{out}/export/json").count()
+    assert sorted(map(str, exports.report_batch_run(spark, odd, out).collect())) == first
+    assert spark.read.text(f"{out}/export/json").count() == lines
+
+
 def test_batch_run_outcomes(spark, odd):
     rows = exports.report_batch_run(spark, odd, run_folder(spark, "batch-test")).collect()
     valid = {r.request_id: r.valid for r in exports.validate_requests(spark, odd).collect()}
