@@ -60,20 +60,35 @@ class BytePairs:
             pieces[rank] = token.decode(_BYTES)
         self._pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
 
-    def _merge_once(self, parts: Column, rank: Callable[[Column], Column]) -> Column:
-        """Merge the leftmost adjacent pair of the lowest rank; unchanged if none has a rank."""
-        ranks = F.zip_with(parts, F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))),
-                           lambda a, b: rank(F.concat(a, b)))
-        return bind(ranks, lambda r: bind(
-            F.array_position(r, F.array_min(r)).cast("int"), lambda at: F.when(at.isNull(), parts).otherwise(
-                F.concat(F.slice(parts, F.lit(1), at - 1),
-                         F.array(F.concat(F.element_at(parts, at), F.element_at(parts, at + 1))),
-                         F.slice(parts, at + 2, F.size(parts))))))
+    def _merge_once(self, state: Column, rank: Callable[[Column], Column]) -> Column:
+        """Merge the leftmost adjacent pair of the lowest rank; unchanged if none has a rank.
+
+        ``ranks`` holds the rank of each two neighbours in ``parts``; only those beside the
+        merged pair are looked up again.
+        """
+        parts, ranks = state["parts"], state["ranks"]
+
+        def merged(at: Column) -> Column:
+            before = F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0)))
+            return bind(F.concat(F.element_at(parts, at), F.element_at(parts, at + 1)), lambda pair: F.struct(
+                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(pair), F.slice(parts, at + 2, F.size(parts)))
+                .alias("parts"),
+                F.concat(before, F.array(rank(F.concat(F.element_at(parts, at - 1), pair)),
+                                         rank(F.concat(pair, F.element_at(parts, at + 2)))),
+                         F.slice(ranks, at + 2, F.size(ranks))).alias("ranks")))
+        return bind(F.array_position(ranks, F.array_min(ranks)).cast("int"),
+                    lambda at: F.when(at.isNull(), state).otherwise(merged(at)))
 
     def _encode_word(self, word: Column, rank: Callable[[Column], Column]) -> Column:
         """Ids of one word, given as its bytes; a word that is itself a token needs no merging."""
         steps = F.sequence(F.lit(2), F.greatest(F.length(word), F.lit(2)))
-        folded = lambda: F.aggregate(steps, F.split(word, ""), lambda parts, _: self._merge_once(parts, rank))
+        # Nulls at both ends give every pair two neighbours, and no rank to pairs with them.
+        edge = F.array(F.lit(None).cast("string"))
+        start = bind(F.concat(edge, F.split(word, ""), edge), lambda parts: F.struct(
+            parts.alias("parts"), F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, 2, F.size(parts)),
+                                             lambda a, b: rank(F.concat(a, b))).alias("ranks")))
+        folded = lambda: F.aggregate(steps, start, lambda state, _: self._merge_once(state, rank),
+                                     lambda state: F.slice(state["parts"], F.lit(2), F.size(state["parts"]) - 2))
         return bind(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole))
                     .otherwise(F.transform(folded(), rank)))
 
