@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import dataclasses
+import http.client
 import json
 import re
 import time
@@ -84,28 +85,36 @@ class ClientCredentials:
         return "Basic " + base64.b64encode(raw).decode("ascii")
 
 
-class HttpError(RuntimeError):
-    def __init__(self, status: int, url: str):
-        super().__init__(f"HTTP {status} for {url}")
-        self.status = status
+class CallFailed(RuntimeError):
+    """A call whose retries ran out; ``error`` is ``http_<status>``, ``no_response`` or ``unreadable``."""
+
+    def __init__(self, error: str, url: str, status: int | None = None):
+        super().__init__(f"{error} for {url}")
+        self.error, self.url, self.status = error, url, status
 
 
 def call(transport: Transport, policy: RetryPolicy, method: str, url: str, headers: dict,
-         body: str | None = None, retry_status: bool = True) -> Response:
-    """One call with retries: connection failures always, transient statuses optionally."""
-    attempt = 0
-    while True:
+         body: str | None = None, retry_status: bool = True, json_body: bool = False) -> Response:
+    """One call with retries: failed and broken-off connections always, transient statuses optionally.
+
+    With ``json_body`` a successful response must hold a JSON object, or the call is retried.
+    """
+    for attempt in range(policy.retries + 1):
+        if attempt:
+            time.sleep(policy.delay_s)
         try:
             resp = transport(method, url, headers, body)
-            if not (retry_status and policy.transient(resp.status)):
+            if retry_status and policy.transient(resp.status):
+                failure = CallFailed(f"http_{resp.status}", url, resp.status)
+            elif json_body and resp.status in (200, 201) and not isinstance(json.loads(resp.body or ""), dict):
+                failure = CallFailed("unreadable", url, resp.status)
+            else:
                 return resp
-            failure: Exception = HttpError(resp.status, url)
-        except OSError as exc:
-            failure = exc
-        attempt += 1
-        if attempt > policy.retries:
-            raise failure
-        time.sleep(policy.delay_s)
+        except (OSError, http.client.HTTPException):
+            failure = CallFailed("no_response", url)
+        except (ValueError, RecursionError):
+            failure = CallFailed("unreadable", url)
+    raise failure
 
 
 # Link header entries: <target> followed by parameters up to the next '<'.
@@ -155,35 +164,43 @@ def link_scan_live(seeds: DataFrame, key_col: str, url_col: str, headers: dict,
     link, at an HTTP error (kept as an ``http_<status>`` row), before a URL it
     already visited, or at a link to another origin (headers are not sent there).
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chain(transport: Transport, key, start: str) -> Iterator[tuple]:
+        seen, hop, url = set(), 0, start
+        while url is not None and url not in seen:
+            seen.add(url)
+            try:
+                resp = call(transport, policy, "GET", url, headers, retry_status=False)
+            except CallFailed as failure:
+                yield str(key), hop, url, None, None, failure.error
+                return
+            ok = 200 <= resp.status <= 299
+            yield str(key), hop, url, resp.status, resp.body, None if ok else f"http_{resp.status}"
+            following = next_link(_header(resp.headers, "Link"), url) if ok else None
+            url = following if following and _same_origin(start, following) else None
+            hop += 1
+
+    return _fetched(seeds.select(key_col, url_col), chain, transport_factory, PAGE_SCHEMA, partitions)
+
+
+def _fetched(work: DataFrame, session: Callable[..., Iterator[tuple]], transport_factory: Callable[[], Transport],
+             schema: str, partitions: int | None) -> DataFrame:
+    """The rows that ``session(transport, *row)`` gives for every row of work, each as soon as it arrives.
+
+    Work is dealt over all cores unless a number of ``partitions`` is given.
+    """
+    names = [column.split()[0] for column in schema.split(", ")]
+    whole = {name: "Int32" for name in ("hop", "page", "status") if name in names}
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for batch in batches:
-            rows = []
-            for key, url in zip(batch[key_col], batch[url_col]):
-                seen, hop, start = set(), 0, url
-                while url is not None and url not in seen:
-                    seen.add(url)
-                    try:
-                        resp = call(transport, policy, "GET", url, headers, retry_status=False)
-                    except OSError:
-                        rows.append((str(key), hop, url, None, None, "no_response"))
-                        break
-                    ok = 200 <= resp.status <= 299
-                    rows.append((str(key), hop, url, resp.status, resp.body,
-                                 None if ok else f"http_{resp.status}"))
-                    if not ok:
-                        break
-                    nxt = next_link(_header(resp.headers, "Link"), url)
-                    url = nxt if nxt is None or _same_origin(start, nxt) else None
-                    hop += 1
-            yield pd.DataFrame(rows, columns=["key", "hop", "url", "status", "body", "error"]
-                               ).astype({"hop": "int32", "status": "Int32"})
-
-    ship_package()
-    work = seeds.select(key_col, url_col)
-    if partitions:
-        work = work.repartition(partitions)
-    return work.mapInPandas(scan, PAGE_SCHEMA)
+            for given in batch.itertuples(index=False, name=None):
+                for row in session(transport, *given):
+                    yield pd.DataFrame([row], columns=names).astype(whole)
+
+    ship_package(work.sparkSession)
+    return (work.repartition(partitions or work.sparkSession.sparkContext.defaultParallelism)
+            .mapInPandas(fetch, schema))
 
 
 def fetch_json_live(rows: DataFrame, key_col: str, url_col: str, headers: dict,
@@ -192,26 +209,16 @@ def fetch_json_live(rows: DataFrame, key_col: str, url_col: str, headers: dict,
                                                       retry_server_errors=False),
                     partitions: int | None = None) -> DataFrame:
     """One GET per row of a URL table: ``key, url, status, body, error``."""
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-        for batch in batches:
-            out = []
-            for key, url in zip(batch[key_col], batch[url_col]):
-                try:
-                    resp = call(transport, policy, "GET", url, headers, retry_status=False)
-                    ok = 200 <= resp.status <= 299
-                    out.append((str(key), url, resp.status, resp.body,
-                                None if ok else f"http_{resp.status}"))
-                except OSError:
-                    out.append((str(key), url, None, None, "no_response"))
-            yield pd.DataFrame(out, columns=["key", "url", "status", "body", "error"]
-                               ).astype({"status": "Int32"})
-
-    ship_package()
-    work = rows.select(key_col, url_col)
-    if partitions:
-        work = work.repartition(partitions)
-    return work.mapInPandas(fetch, "key string, url string, status int, body string, error string")
+    def fetch(transport: Transport, key, url: str) -> Iterator[tuple]:
+        try:
+            resp = call(transport, policy, "GET", url, headers, retry_status=False)
+        except CallFailed as failure:
+            yield str(key), url, None, None, failure.error
+            return
+        yield str(key), url, resp.status, resp.body, None if 200 <= resp.status <= 299 else f"http_{resp.status}"
+
+    return _fetched(rows.select(key_col, url_col), fetch, transport_factory,
+                    "key string, url string, status int, body string, error string", partitions)
 
 
 REPORT_HEADERS = {"Content-Type": "application/json", "accept": "application/hal+json"}
@@ -222,53 +229,58 @@ def _token(transport, policy, auth: ClientCredentials) -> str:
                                    "client_id": auth.client_id})
     resp = call(transport, policy, "POST", auth.token_url,
                 {"Authorization": auth.basic(),
-                 "Content-Type": "application/x-www-form-urlencoded"}, form)
-    if resp.status != 200:
-        raise HttpError(resp.status, auth.token_url)
-    return "Bearer " + json.loads(resp.body)["access_token"]
+                 "Content-Type": "application/x-www-form-urlencoded"}, form, json_body=True)
+    token = json.loads(resp.body).get("access_token") if resp.status == 200 else None
+    if not token:
+        raise CallFailed(f"http_{resp.status}", auth.token_url, resp.status)
+    return f"Bearer {token}"
+
+
+def _member(value, *keys: str):
+    """A member within nested objects; None where a step is missing or no object."""
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    return value
+
 
+def _session(transport, policy, auth, request_id, url, body):
+    """One report session: POST, then pages 1..total_pages.
 
-def _session(transport, policy, auth, request_id, url, body, on_error):
-    """One report session: POST, then pages 1..total_pages; yields output rows."""
-    token = [_token(transport, policy, auth)]
+    The last row is an error if the session could not be finished.
+    """
+    token, page, target = None, 0, None
 
-    def authed(method, target, payload=None):
+    def authed(method, to, payload=None):
+        nonlocal token
         for refreshed in (False, True):
-            resp = call(transport, policy, method, target,
-                        {**REPORT_HEADERS, "Authorization": token[0]}, payload)
+            token = token or _token(transport, policy, auth)
+            resp = call(transport, policy, method, to, {**REPORT_HEADERS, "Authorization": token}, payload,
+                        json_body=True)
             if resp.status != 401 or refreshed:
                 return resp
-            token[0] = _token(transport, policy, auth)
-        return resp
-
-    handle = authed("POST", url, body)
-    if handle.status == 204:
-        yield (request_id, 0, None, 204, None, None)
-        return
-    if handle.status not in (200, 201):
-        if on_error == "raise":
-            raise HttpError(handle.status, url)
-        yield (request_id, 0, None, handle.status, handle.body, f"http_{handle.status}")
-        return
-    yield (request_id, 0, None, handle.status, handle.body, None)
-    meta = json.loads(handle.body)
-    total = (meta.get("metadata") or {}).get("total_pages") or 0
-    links = meta.get("_links") or {}
-    first = (links.get("next") if total > 1 else links.get("last")) or {}
-    target, page = first.get("href"), 1
-    while target and page <= total:
-        resp = authed("GET", target)
-        if resp.status != 200:
-            if on_error == "raise":
-                raise HttpError(resp.status, target)
-            yield (request_id, page, target, resp.status, resp.body, f"http_{resp.status}")
-            return
-        yield (request_id, page, target, 200, resp.body, None)
-        doc = json.loads(resp.body)
-        current = (doc.get("metadata") or {}).get("current_page", page)
-        if current >= total:
+            token = None
+
+    try:
+        resp = authed("POST", url, body)
+        good = resp.status in (200, 201, 204)
+        yield (request_id, 0, None, resp.status, resp.body, None if good else f"http_{resp.status}")
+        if resp.status not in (200, 201):
             return
-        target, page = ((doc.get("_links") or {}).get("next") or {}).get("href"), page + 1
+        report = json.loads(resp.body)
+        total = _member(report, "metadata", "total_pages") or 0
+        page, target = 1, _member(report, "_links", "next" if total > 1 else "last", "href")
+        while target and page <= total:
+            resp = authed("GET", target)
+            yield (request_id, page, target, resp.status, resp.body,
+                   None if resp.status == 200 else f"http_{resp.status}")
+            if resp.status != 200:
+                return
+            found = json.loads(resp.body)
+            if (_member(found, "metadata", "current_page") or page) >= total:
+                return
+            page, target = page + 1, _member(found, "_links", "next", "href")
+    except CallFailed as failure:
+        yield request_id, page, target, failure.status, None, failure.error
 
 
 def report_scan_live(requests: DataFrame, auth: ClientCredentials,
@@ -279,22 +291,15 @@ def report_scan_live(requests: DataFrame, auth: ClientCredentials,
 
     ``requests`` carries ``request_id, url, body`` (see ``build_report_requests``).
     Page 0 is the report handle.  Transient failures (connection errors, 429,
-    5xx) are retried per call; a 401 refreshes the token once; any other error
-    ends the session with an error row (``on_error="row"``) or raises.
+    5xx, broken-off or unreadable bodies) are retried per call; a 401 refreshes the token
+    once; any other error, or running out of retries, ends that session with an error row
+    (``on_error="row"``) or the job (``on_error="raise"``).  Pages are passed on as they arrive.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-        for batch in batches:
-            rows = []
-            for rid, url, body in zip(batch["request_id"], batch["url"], batch["body"]):
-                rows.extend(_session(transport, policy, auth, rid, url, body, on_error))
-            yield pd.DataFrame(rows, columns=["request_id", "page", "url", "status", "body",
-                                              "error"]).astype({"page": "int32",
-                                                                "status": "Int32"})
-
-    ship_package()
-    work = requests.select("request_id", "url", "body").filter("url is not null")
-    if partitions:
-        work = work.repartition(partitions)
-    return work.mapInPandas(
-        scan, "request_id string, page int, url string, status int, body string, error string")
+    def session(transport: Transport, request_id: str, url: str, body: str) -> Iterator[tuple]:
+        for row in _session(transport, policy, auth, request_id, url, body):
+            if row[-1] and on_error == "raise":
+                raise CallFailed(row[-1], row[2] or url, row[3])
+            yield row
+
+    return _fetched(requests.select("request_id", "url", "body").filter("url is not null"), session, transport_factory,
+                    "request_id string, page int, url string, status int, body string, error string", partitions)
