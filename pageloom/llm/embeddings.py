@@ -1,13 +1,15 @@
 """Near-duplicate embeddings by Euclidean p-stable hashing and exact cosine checks.
 
-Vectors are normalised.  Each table projects them on a few random Gaussian directions and
-cuts every projection into steps of one width; the step numbers form the bucket.  All pairs
-within a bucket are checked exactly.  A pair counts in the first table only in which it
-meets, so partial counts from all tables add up.
+Vectors are normalised.  Each table projects them on random Gaussian directions and cuts every
+projection into steps of one width; the step numbers form the bucket.  The number of directions
+grows with the logarithm of the number of vectors, so that unlike vectors rarely meet, and the
+number of tables follows from the wanted recall.  All pairs within a bucket are checked exactly.
+A pair counts in the first table only in which it meets, so partial counts from all tables add up.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,24 +22,44 @@ from pageloom.functions.jsonudf import ship_package
 from pageloom.llm.components import Forest, connected_components
 from pageloom.llm.hashing import mix
 from pageloom.llm.streams import sorted_groups
+from pageloom.llm.tables import written
 
-TABLES, DIRECTIONS, WIDTH, BLOCK = 32, 16, 3.0, 1024
+WIDTH, BLOCK = 3.0, 1024
+STRANGERS, MISSED = 0.1, 1e-4
 
 
-def projections(size: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+def same_step(cosine: float) -> float:
+    """Probability that two vectors at a cosine fall into the same step of a random direction."""
+    ratio = WIDTH / math.sqrt(2 - 2 * min(cosine, 1 - 1e-12))
+    return math.erf(ratio / math.sqrt(2)) - 2 / (math.sqrt(2 * math.pi) * ratio) * (1 - math.exp(-ratio ** 2 / 2))
+
+
+def table_plan(count: int, least: float) -> tuple[int, int]:
+    """Tables, and directions for each, for a number of vectors and the least cosine of a link.
+
+    A vector meets ``STRANGERS`` unrelated ones in a table on average, and a pair at exactly the
+    least cosine is missed with a probability of ``MISSED``.
+    """
+    directions = max(1, math.ceil(math.log(max(count, 2) / STRANGERS) / -math.log(same_step(0.0))))
+    return math.ceil(math.log(MISSED) / math.log1p(-same_step(least) ** directions)), directions
+
+
+def projections(size: int, tables: int, directions: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
     """Random directions and shifts for vectors of a size, the same on every machine."""
     rng = np.random.default_rng(seed)
-    return (rng.standard_normal((size, TABLES * DIRECTIONS)),
-            rng.uniform(0, WIDTH, TABLES * DIRECTIONS))
+    return rng.standard_normal((size, tables, directions)), rng.uniform(0, WIDTH, (tables, directions))
 
 
 def bucket_keys(unit: np.ndarray, directions: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Bucket of each normalised vector in each table, as 32-bit numbers."""
-    steps = np.floor((unit @ directions + shifts) / WIDTH).astype(np.int64).view(np.uint64)
-    keys = np.tile(np.arange(TABLES, dtype=np.uint64), (len(unit), 1))
-    for i in range(DIRECTIONS):
-        keys = mix(keys * np.uint64(31) + steps[:, i::DIRECTIONS])
-    return (keys >> np.uint64(32)).astype("<u4")
+    keys = np.empty((len(unit), len(shifts)), "<u4")
+    for table, shift in enumerate(shifts):
+        steps = np.floor((unit @ directions[:, table] + shift) / WIDTH).astype(np.int64).view(np.uint64)
+        key = np.full(len(unit), table, np.uint64)
+        for step in steps.T:
+            key = mix(key * np.uint64(31) + step)
+        keys[:, table] = key >> np.uint64(32)
+    return keys
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -108,10 +130,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
     """``vec_id, n_links, component_id, kept`` for every vector.
 
     Two vectors link at a cosine of ``least`` or more.  Vectors that are null, empty or zero,
-    or that hold null or non-finite components, link with nothing.  Vectors of different
-    sizes never link.  With the default parameters a pair at a cosine of exactly 0.95 is missed with a
-    probability of about 1 in 10,000, closer pairs far more rarely.
-    """
+XX    """
     ship_package(embeddings.sparkSession)
     dtype = "<f4" if "float" in embeddings.schema[vector_col].dataType.simpleString() else "<f8"
     vector = F.col(vector_col)
@@ -119,32 +138,34 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
         F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(F.col(id_col).alias("id"), F.when(sound, vector).alias("vector"))
     # Exact copies are one class: their links are counted, not searched.
-    classes = (rows.filter("vector is not null and id is not null").groupBy("vector")
-               .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    classes = written(rows.filter("vector is not null and id is not null").groupBy("vector")
+                      .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    tables, directions = table_plan(classes.count(), least)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, tuple] = {}
         for batch in batches:
             for size, part in batch.groupby(batch["vector"].map(len)):
                 if size not in known:
-                    known[size] = projections(size)
+                    known[size] = projections(size, tables, directions)
                 own = np.stack(part["vector"].to_list()).astype(dtype)
                 keys = bucket_keys(_unit(own), *known[size])
                 yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "size": size,
                                     "vector": [v.tobytes() for v in own],
                                     "keys": [k.tobytes() for k in keys], "buckets": list(keys.astype("i8"))})
 
-    hashes = classes.mapInPandas(hashed, "id long, copies long, size int, vector binary, keys binary, "
-                                         "buckets array<long>").checkpoint()
+    hashes = written(classes.mapInPandas(hashed, "id long, copies long, size int, vector binary, keys binary, "
+                                                 "buckets array<long>"), "buckets")
     bucket = ["size", "table", "key"]
-    members = hashes.select("id", "copies", "size", "vector", "keys",
-                            F.posexplode("buckets").alias("table", "key"))
-    sizes = members.groupBy(*bucket).agg(F.count("*").alias("n"))
-    large = sizes.filter(F.col("n") > BLOCK).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    block = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
-    cells = (members.join(large.drop("n"), bucket, "left").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    # Most buckets hold one vector; only the others' vectors travel.
+    members = hashes.select("id", "size", F.posexplode("buckets").alias("table", "key"))
+    shared = members.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    cells = (members.join(shared.withColumn("blocks", blocks).drop("n"), bucket)
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .join(hashes.select("id", "copies", "vector", "keys"), "id"))
     cell = [*bucket, "low", "high"]
 
     def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +177,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
 
     partial = (cells.select(*cell, "block", "id", "copies", "vector", "keys")
                .repartition(*cell).sortWithinPartitions(*cell)
-               .mapInPandas(checked, "a long, b long, n long").checkpoint())
+               .mapInPandas(checked, "a long, b long, n long"))
+    partial = written(partial, "partial-links")
     counts = partial.filter("a = b").groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     joined = connected_components(partial.filter("a <> b"))
     links = (classes.select("vector", F.col("id").alias("class"), "copies")
