@@ -75,7 +75,9 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
         "labels": count(F.col("_host"), r"\."),
         "suffix_blocked": F.coalesce(F.col("_blocked"), F.lit(0.5)),
     }
-    joined = urls.withColumn("_suffix", F.substring_index("_host", ".", -1)).join(suffixes, "_suffix", "left")
+    # At most one suffix for each of MAX_TRAINING_ROWS labelled URLs, hence safe to broadcast.
+    joined = urls.withColumn("_suffix", F.substring_index("_host", ".", -1)).join(
+        F.broadcast(suffixes), "_suffix", "left")
     named = joined.withColumns({f"_f_{name}": value for name, value in values.items()})
     inputs = [f"_f_{name}" for name in FEATURES]
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(named).drop(*inputs)
@@ -87,12 +89,8 @@ def suffix_statistics(labelled: DataFrame) -> DataFrame:
             .agg(((F.sum("_label") + 1) / (F.count("*") + 2)).alias("_blocked")))
 
 
-def fit_trees(labelled: DataFrame, suffixes: DataFrame) -> GBTClassificationModel | None:
-    """Boosted trees from at most ``MAX_TRAINING_ROWS`` URLs with ``_label`` 1 for blocked ones.
-
-    Without labelled URLs there is no model.
-    """
-    sample = labelled.orderBy(F.xxhash64("_url"), "_url").limit(MAX_TRAINING_ROWS)
+def fit_trees(sample: DataFrame, suffixes: DataFrame) -> GBTClassificationModel | None:
+    """Boosted trees from labelled URLs with ``_label`` 1 for blocked ones; no model without any."""
     rows = with_features(sample, suffixes).select("features", F.col("_label").cast("double").alias("label"))
     rows = rows.persist()
     try:
@@ -107,8 +105,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | No
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
-    The trees learn from ``labelled`` (``url``, ``blocked`` 0/1) or, without it, from the URLs
-    that a rule decides.  Null URLs and those without ``://`` have an empty host and path and
+    The trees learn from up to ``MAX_TRAINING_ROWS`` rows of ``labelled`` (``url``, ``blocked``
+    0/1) or, without it, of the URLs that a rule decides.  URLs whose suffix occurs in none of
+    them are allowed, as nothing speaks against them.  Null URLs and those without ``://`` have an empty host and path and
     are judged as any other; without anything to learn from, pages that no rule fits are allowed.
     """
     urls = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"))
@@ -120,13 +119,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | No
     else:
         known = parsed(labelled.filter("url is not null and blocked in (0, 1)").select(
             F.col("url").alias("_url"), F.col("blocked").cast("int").alias("_label")))
+    known = known.orderBy(F.xxhash64("_url"), "_url").limit(MAX_TRAINING_ROWS).persist()
     suffixes = suffix_statistics(known)
     model = fit_trees(known, suffixes)
     if model is None:
-        judged = ruled.withColumn("prediction", F.lit(0.0))
+        judged = ruled.withColumns({"prediction": F.lit(0.0), "_blocked": F.lit(0.0)})
     else:
         judged = model.transform(with_features(ruled, suffixes))
-    learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
+    learned = F.when((F.col("prediction") == 1) & F.col("_blocked").isNotNull(), "block").otherwise("allow")
     return judged.select(F.col("_id").alias(id_col), F.col("_host").alias("host"),
                          F.col("_path").alias("path"), F.col("_rule.pattern").alias("rule"),
                          F.coalesce(F.col("_rule.verdict"), learned).alias("verdict"))
