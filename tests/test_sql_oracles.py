@@ -22,7 +22,7 @@ CASES = [
     ("late_arrivals", reports.late_arrivals, C.LATE_ARRIVALS_SQL),
     ("link_host_stats", links.link_host_stats, L.LINK_HOST_STATS_SQL),
     ("link_header_parse", links.link_header_parse, L.LINK_HEADER_PARSE_SQL),
-    ("validate_requests", reports.validate_requests, R.VALIDATE_REQUESTS_SQL),
+    ("validate_requests", exports.validate_requests, R.VALIDATE_REQUESTS_SQL),
     ("index_plan", exports.index_plan, jdbc.INDEX_PLAN_SQL),
 ]
 
