@@ -35,3 +35,8 @@ def folder(spark, tmp_path_factory):
 def test_totals_by_month_of_merged_transactions(spark, folder):
     assert [tuple(r) for r in reports.transaction_totals_by_month(spark, folder).collect()] == [
         ("EUR", "2026-01", 3, 7.5, 1)]
+
+
+def test_top_customers_of_merged_transactions(spark, folder):
+    assert [tuple(r) for r in reports.top_customers(spark, folder).orderBy("rank").collect()] == [
+        (1, 7, 2, 3.5), (2, 8, 1, 4.0)]
