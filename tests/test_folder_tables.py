@@ -6,7 +6,9 @@ import json
 import pytest
 
 from pageloom.plans import reports
+from pageloom.session import run_folder
 from pageloom.sources.tables import SCHEMAS
+from pageloom.streaming import jobs as streams
 
 NOON = dt.datetime(2026, 1, 5, 12)
 
@@ -40,3 +42,17 @@ def test_totals_by_month_of_merged_transactions(spark, folder):
 def test_top_customers_of_merged_transactions(spark, folder):
     assert [tuple(r) for r in reports.top_customers(spark, folder).orderBy("rank").collect()] == [
         (1, 7, 2, 3.5), (2, 8, 1, 4.0)]
+
+
+STREAMED = {
+    "stream_fault_windows": [("GET", 3, 1), ("POST", 1, 0)],
+}
+COLUMNS = {
+    "stream_fault_windows": ["method", "calls", "failures"],
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_read_tables_that_are_folders(spark, folder, name):
+    found = getattr(streams, name)(spark, folder, run_folder(spark, name)).select(*COLUMNS[name]).collect()
+    assert sorted(tuple(r) for r in found) == STREAMED[name]
