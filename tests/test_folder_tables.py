@@ -48,11 +48,13 @@ STREAMED = {
     "stream_fault_windows": [("GET", 3, 1), ("POST", 1, 0)],
     "stream_link_events": [(5, 1, "add")],
     "stream_merge_transactions": [(1, 1.5), (2, 2.0), (3, 4.0)],
+    "stream_manifest": [("r", 2, 3, True)],
 }
 COLUMNS = {
     "stream_fault_windows": ["method", "calls", "failures"],
     "stream_link_events": ["event_id", "origin_id", "action"],
     "stream_merge_transactions": ["id", "amount"],
+    "stream_manifest": ["request_id", "pages_received", "records_received", "complete"],
 }
 
 
