@@ -49,12 +49,14 @@ STREAMED = {
     "stream_link_events": [(5, 1, "add")],
     "stream_merge_transactions": [(1, 1.5), (2, 2.0), (3, 4.0)],
     "stream_manifest": [("r", 2, 3, True)],
+    "stream_report_ingest": [("r", 1, 0), ("r", 1, 1), ("r", 2, 0)],
 }
 COLUMNS = {
     "stream_fault_windows": ["method", "calls", "failures"],
     "stream_link_events": ["event_id", "origin_id", "action"],
     "stream_merge_transactions": ["id", "amount"],
     "stream_manifest": ["request_id", "pages_received", "records_received", "complete"],
+    "stream_report_ingest": ["request_id", "page", "record_pos"],
 }
 
 
