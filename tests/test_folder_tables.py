@@ -50,6 +50,7 @@ STREAMED = {
     "stream_merge_transactions": [(1, 1.5), (2, 2.0), (3, 4.0)],
     "stream_manifest": [("r", 2, 3, True)],
     "stream_report_ingest": [("r", 1, 0), ("r", 1, 1), ("r", 2, 0)],
+    "stream_request_intake": [("r", True)],
 }
 COLUMNS = {
     "stream_fault_windows": ["method", "calls", "failures"],
@@ -57,6 +58,7 @@ COLUMNS = {
     "stream_merge_transactions": ["id", "amount"],
     "stream_manifest": ["request_id", "pages_received", "records_received", "complete"],
     "stream_report_ingest": ["request_id", "page", "record_pos"],
+    "stream_request_intake": ["request_id", "valid"],
 }
 
 
