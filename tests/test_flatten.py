@@ -5,8 +5,10 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pageloom.functions import jsontext as jt
+from pageloom.functions import jsonudf
 from pageloom.operators import flatten as FL
 from pageloom.operators import pages as P
 from pageloom.operators import paths as PA
@@ -153,3 +155,16 @@ def test_column_name_map_laws(spark, base):
     for r in rows:
         if re.fullmatch(r"[a-z_][a-z0-9_]*", r.path) and lowered.count(r.path) == 1:
             assert r.column == r.path
+
+
+def test_compact_text_is_kept_and_other_text_is_printed_anew():
+    texts = ['{"a":[1.0,NaN,null],"a":"x y"}', '{"a": 1,\n"b":"\\u00e9 \\/"}', '"a\tb"', '{"a":1', None, '" "', " 1"]
+    assert [jt.compact(text) for text in texts] == [texts[0], '{"a":1,"b":"é /"}', None, None, None, texts[5], None]
+
+
+def test_results_of_many_texts_stay_in_their_rows(spark):
+    rows = [(i, None if i % 7 == 0 else "{" if i % 7 == 1 else json.dumps({"n": i, "l": [i] * (i % 3)})) for i in range(1000)]
+    table = spark.createDataFrame(rows, "i int, record string").coalesce(1)
+    for i, leaves in table.select("i", jsonudf.leaves_indexed(F.col("record"))).collect():
+        want = None if i % 7 < 2 else [("n", str(i), "number", 1)] + [(f"l_{k}", str(i), "number", 1) for k in range(i % 3)]
+        assert (leaves and [tuple(leaf) for leaf in leaves]) == want
