@@ -12,6 +12,8 @@ from pageloom.functions import jsonudf
 from pageloom.operators import flatten as FL
 from pageloom.operators import pages as P
 from pageloom.operators import paths as PA
+from pageloom.session import run_folder
+from pageloom.sinks import files
 from pageloom.sources.tables import read_report_calls
 from tests import model as M
 
@@ -168,3 +170,14 @@ def test_results_of_many_texts_stay_in_their_rows(spark):
     for i, leaves in table.select("i", jsonudf.leaves_indexed(F.col("record"))).collect():
         want = None if i % 7 < 2 else [("n", str(i), "number", 1)] + [(f"l_{k}", str(i), "number", 1) for k in range(i % 3)]
         assert (leaves and [tuple(leaf) for leaf in leaves]) == want
+
+
+def test_json_lines_are_made_once_for_each_record(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+    plain = jsonudf.compact_json
+    count = F.udf(lambda text: made.add(1) or text)
+    monkeypatch.setattr(files.jsonudf, "compact_json", lambda record: plain(count(record)))
+    records = spark.createDataFrame([("r", 1, i, '{"a": 1}') for i in range(50)],
+                                    "request_id string, page int, record_pos int, record string")
+    files.write_json(records, run_folder(spark, "json-once"))
+    assert made.value == 50
