@@ -181,3 +181,12 @@ def test_json_lines_are_made_once_for_each_record(spark, monkeypatch):
                                     "request_id string, page int, record_pos int, record string")
     files.write_json(records, run_folder(spark, "json-once"))
     assert made.value == 50
+
+
+def test_records_are_read_once_for_csv_folders(spark):
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda text: read.add(1) or text)
+    records = spark.createDataFrame([(f"r{i % 3}", 1, i, '{"a": 1}', f"t{i % 3}") for i in range(60)],
+                                    "request_id string, page int, record_pos int, record string, target string")
+    files.write_csv(records.withColumn("target", count("target")), run_folder(spark, "csv-once"), ("target", "request_id"))
+    assert read.value == 60
