@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Patterns that are searched together, as each takes over 100 bytes meanwhile.
+_SEARCHED_AT_ONCE = 50_000
+
 
 class WaveletMatrix:
     """Packed bits by level, from the highest bit of the symbols down, with running bit counts."""
@@ -46,16 +49,21 @@ class FmIndex:
         self._base = self._tree.follow(every, np.zeros(len(counts), np.int64))
         self._size = len(symbols)
 
-    def intervals(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First position and number of occurrences of each pattern (a row of symbols).
+    def intervals(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First position and number of occurrences of each pattern: ``length`` symbols of ``text`` from a start.
 
         The search of a pattern ends early, with a number of 1, once one occurrence is left.
         """
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), self._size)
-        going = np.arange(len(patterns))
-        for column in reversed(range(patterns.shape[1])):
-            symbols = patterns[going, column]
+        blocks = np.array_split(starts, len(starts) // _SEARCHED_AT_ONCE + 1)
+        low, found = zip(*(self._search(text, block, length) for block in blocks))
+        return np.concatenate(low), np.concatenate(found)
+
+    def _search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        low = np.zeros(len(starts), np.int64)
+        high = np.full(len(starts), self._size)
+        going = np.arange(len(starts))
+        for place in reversed(range(length)):
+            symbols = text[starts[going] + place]
             both = self._tree.follow(np.tile(symbols, 2), np.concatenate([low[going], high[going]]))
             both += np.tile(self._first[symbols] - self._base[symbols], 2)
             low[going], high[going] = both[:len(going)], both[len(going):]

@@ -52,8 +52,7 @@ def first_places(stretches: pd.DataFrame, window: int) -> tuple[list[np.ndarray]
     owner = np.repeat(np.arange(len(texts)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     begins = np.append(0, bounds + np.arange(1, len(texts)))
-    windows = np.lib.stride_tricks.sliding_window_view(spaced, window)[begins[owner] + offset]
-    low, found = FmIndex(np.append(spaced, 0), window).intervals(windows)
+    low, found = FmIndex(np.append(spaced, 0), window).intervals(spaced, begins[owner] + offset, window)
     doc = stretches["doc"].to_numpy()[owner]
     start = stretches["start"].to_numpy()[owner] + offset
     again = np.flatnonzero(found > 1)

@@ -1,8 +1,10 @@
 """Joins, passage removal and fingerprints against brute force on small invented texts."""
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pageloom.llm import embeddings, fingerprints, jaccard, packing, substrings
@@ -125,3 +127,15 @@ def test_crossover_keeps_every_piece():
         packings.append(bins)
     child = packing.crossover(sizes, *packings, 100, rng)
     assert (child >= 0).all() and np.bincount(child, weights=sizes).max() <= 100
+
+
+def test_search_for_passages_keeps_no_window_whole():
+    words = np.random.default_rng(1).integers(0, 5000, 200_000).astype("<u4")
+    twice = pd.DataFrame({"doc": [3, 8], "start": [2, 0], "words": [words.tobytes()] * 2})
+    tracemalloc.start()
+    docs, starts = substrings.first_places(twice, 20)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for found, at in zip(docs, starts):
+        assert (found == 3).all() and (at == np.arange(2, len(words) - 17)).all()
+    assert most < 200 * 2 * len(words)
