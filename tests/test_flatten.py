@@ -190,3 +190,17 @@ def test_records_are_read_once_for_csv_folders(spark):
                                     "request_id string, page int, record_pos int, record string, target string")
     files.write_csv(records.withColumn("target", count("target")), run_folder(spark, "csv-once"), ("target", "request_id"))
     assert read.value == 60
+
+
+@pytest.mark.parametrize("detail", [1, 2, 3])
+def test_equal_leaves_are_combined(spark, detail):
+    texts = ['{"a": 1, "b": [true, null]}', '{"a": 1}', '{"a": "1"}', "{}", "7"]
+    rows = [(f"r{i % 2}", i, 0, text) for i, text in enumerate(texts * 3)]
+    records = spark.createDataFrame(rows, "request_id string, page int, record_pos int, record string").coalesce(1)
+    parts = ["request_id", "path", "kind", "value"][:detail + 1]
+    want = FL.flatten_indexed(records).groupBy(*parts).count().collect()
+    counted = FL.count_leaves(records, "record", ["request_id"], detail).collect()
+    assert sorted(map(repr, map(tuple, counted))) == sorted(map(repr, map(tuple, want)))
+    pages = records.select("request_id", F.concat(F.lit('{"transactions": ['), "record", F.lit("]}")).alias("body"))
+    from_pages = FL.count_leaves(pages, "body", ["request_id"], detail, of_pages=True).collect()
+    assert sorted(map(repr, map(tuple, from_pages))) == sorted(map(repr, map(tuple, want)))
