@@ -270,3 +270,13 @@ def test_stream_restart_emits_nothing_new(spark, odd):
     second = sorted(streams.stream_request_intake(spark, odd, out).collect())
     assert first == second
     assert len({r.request_id for r in first}) == len(first)
+
+
+def test_batch_run_splits_each_page_once(spark, odd, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+    plain = P.jsonudf.page_transactions
+    count = F.udf(lambda text: split.add(1) or text)
+    monkeypatch.setattr(P.jsonudf, "page_transactions", lambda body: plain(count(body)))
+    out = run_folder(spark, "batch-once")
+    exports.report_batch_run(spark, odd, out).collect()
+    assert split.value == spark.read.parquet(f"{out}/pages").count()
