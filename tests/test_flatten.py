@@ -204,3 +204,9 @@ def test_equal_leaves_are_combined(spark, detail):
     pages = records.select("request_id", F.concat(F.lit('{"transactions": ['), "record", F.lit("]}")).alias("body"))
     from_pages = FL.count_leaves(pages, "body", ["request_id"], detail, of_pages=True).collect()
     assert sorted(map(repr, map(tuple, from_pages))) == sorted(map(repr, map(tuple, want)))
+
+
+def test_leaf_values_follow_the_given_paths(spark):
+    records = spark.createDataFrame([('{"a": {"b": 1.0}, "c": null, "d": "x"}',), ("{}",), ("{",)], "record string").coalesce(1)
+    values = records.select(jsonudf.leaf_values(F.col("record"), ["d", "c", "a_b", "no"]).alias("v"))
+    assert [r.v for r in values.collect()] == [["x", None, "1.0", None], [None] * 4, [None] * 4]
